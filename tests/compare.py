@@ -24,7 +24,9 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    result = con.execute(sql)
+    table = result.to_arrow_table()
+    return table.to_pandas(date_as_object=True)
 
 
 def _norm(v):
