@@ -16,6 +16,7 @@ from ..session import output_path
 from ..sources import feeds, sinks
 from . import inputs
 
+SKETCH_LG_K = 14
 UNIVERSE_TABLE = "household_universe"
 EXPOSURE_TABLE = "exposure_flags"
 
@@ -37,16 +38,22 @@ def audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.audience_counts(inputs.exposure_lines(spark, data_dir))
 
 
-def audience_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct households per feed (relative s.d. ``rsd``).
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """HyperLogLog sketch estimate of distinct values (DataSketches, 2^lg_k buckets).
 
-    Partial sketches merge across tasks, so the estimate costs one pass and a
-    fixed-size state per feed however many households there are.
+    Small groups stay in the sketch's exact list mode; large ones have a
+    relative standard error of about 1.04 / sqrt(2^lg_k) (0.8 % at lg_k 14),
+    from a state of a few kilobytes per group. Partial sketches merge across
+    tasks, so the estimate costs one pass with no shuffle of the values.
     """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def audience_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct households per feed, within 5 % of the exact count."""
     hh = feeds.exposure_households(inputs.exposure_lines(spark, data_dir))
     lines = inputs.exposure_lines(spark, data_dir).select("feed").distinct()
-    est = hh.groupBy("feed").agg(F.approx_count_distinct(KEY, rsd).cast("double")
-                                 .alias("households_estimate"))
+    est = hh.groupBy("feed").agg(distinct_estimate(KEY).alias("households_estimate"))
     return (lines.join(est, "feed", "left")
             .select("feed", F.coalesce("households_estimate", F.lit(0.0)).alias("households_estimate")))
 
@@ -74,13 +81,12 @@ def market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
                                  inputs.markets(spark, data_dir))
 
 
-def market_reach_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct households per known market over all feeds."""
+def market_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct households per known market over all feeds, within 5 %."""
     scanned = inputs.exposure_scan(spark, data_dir).where(F.col(KEY).isNotNull())
     names = inputs.markets(spark, data_dir).select(F.col("market_code").alias("market"),
                                                    "market_name")
-    est = scanned.groupBy("market").agg(
-        F.approx_count_distinct(KEY, rsd).cast("double").alias("households_estimate"))
+    est = scanned.groupBy("market").agg(distinct_estimate(KEY).alias("households_estimate"))
     return (est.join(F.broadcast(names), "market")
             .select(F.col("market").alias("market_code"), "market_name", "households_estimate"))
 

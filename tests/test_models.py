@@ -109,3 +109,30 @@ def test_class_balance(spark):
     from houselift.operators.models import class_weights
     got = {r["label"]: (r["rows"], r["weight"], r["weighted_rows"]) for r in class_weights(rows, "response").collect()}
     assert got == {0: (3, 1.0, 3.0), 1: (1, 3.0, 3.0)}
+
+
+def test_propensity_any_exposure_laws(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    run = models.propensity_run(spark, d, "exposed")
+    pdf = run.rows.toPandas()
+    assert ((pdf.probability_1 > 0) & (pdf.probability_1 < 1)).all()
+    train = pdf[pdf.in_training == 1]
+    for a in ATTRIBUTES:
+        g = train.groupby(a).agg(s=("probability_1", "sum"), y=("exposed", "sum"), n=("exposed", "size"),
+                                 lo=("exposed", "min"), hi=("exposed", "max"))
+        g = g[g.lo != g.hi]
+        assert ((g.s - g.y).abs() <= 0.001 * g.n).all()
+
+
+def test_score_feed_surrogate_laws(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    pdf = models.score_feed_surrogate(spark, d).toPandas()
+    train = pdf[pdf.split == "train"]
+    assert pdf.ps.between(train.p1.min(), train.p1.max()).all()
+    attrs = ["estimated_hh_income", "household_size", "number_adults", "number_children"]
+    assert pdf.groupby(attrs).ps.nunique().max() == 1
+    test = pdf[pdf.split == "test"]
+    rmse = math.sqrt(((test.ps - test.p1) ** 2).mean())
+    assert rmse < test.p1.std(ddof=0)
+    shares = pdf.split.value_counts(normalize=True)
+    assert 0.5 < shares["train"] < 0.7

@@ -101,3 +101,33 @@ def test_audience_counts_approx_within_five_percent(spark):
     assert set(exact) == set(est)
     for k, v in exact.items():
         assert abs(est[k] - v) <= 0.05 * v
+
+
+def test_visit_duration_quantiles_rank_law(spark):
+    from houselift.operators.response import qualifies
+    from houselift.plans import inputs, visits
+    d = os.path.join(data_root(), "sf0.01")
+    est = {r["market"]: r for r in visits.visit_duration_quantiles_approx(spark, d).collect()}
+    vals = (inputs.visits(spark, d).distinct().where(qualifies()).groupBy("market")
+            .agg(F.collect_list("visit_duration_minutes").alias("v")).collect())
+    eps = 0.01
+    assert set(est) == {r["market"] for r in vals}
+    for r in vals:
+        xs = sorted(r["v"])
+        n = len(xs)
+        assert est[r["market"]]["visits"] == n
+        for name, p in [("median_estimate", 0.5), ("p90_estimate", 0.9)]:
+            v = est[r["market"]][name]
+            assert v in xs
+            assert sum(x <= v for x in xs) >= p * n - eps * n - 1
+            assert sum(x < v for x in xs) <= p * n + eps * n
+
+
+def test_market_reach_approx_within_five_percent(spark):
+    from houselift.plans import audience, inputs
+    d = os.path.join(data_root(), "sf0.01")
+    scanned = inputs.exposure_scan(spark, d).where(F.col("household_id").isNotNull())
+    exact = {r["market"]: r["n"] for r in scanned.groupBy("market").agg(
+        F.count_distinct("household_id").alias("n")).collect()}
+    for r in audience.market_reach_approx(spark, d).collect():
+        assert abs(r["households_estimate"] - exact[r["market_code"]]) <= 0.05 * exact[r["market_code"]]
