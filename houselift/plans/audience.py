@@ -150,3 +150,15 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     flagged = inputs.flagged(spark, data_dir)
     order = [KEY, *[c for c in uni.COLUMNS if c != KEY]]
     return flagged.orderBy(*order).limit(n)
+
+
+def region_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed households and feed lines per market region and feed.
+
+    Lines whose market code matches no market fall in region NULL.
+    """
+    scanned = inputs.exposure_scan(spark, data_dir).where(F.col(KEY).isNotNull())
+    regions = inputs.markets(spark, data_dir).select(F.col("market_code").alias("market"), "region")
+    return (scanned.join(F.broadcast(regions), "market", "left")
+            .groupBy("region", "feed")
+            .agg(F.count_distinct(KEY).alias("households"), F.count(F.lit(1)).alias("lines")))

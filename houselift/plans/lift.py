@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import lift as lift_ops
 from ..session import output_path
@@ -46,3 +47,23 @@ def bootstrap_lift(spark: SparkSession, data_dir: str, iterations: int = 2000,
     folder = output_path(spark, "lift_runs", "bootstrap", f"monte_carlo_{iterations}_{seed}")
     sinks.write_pipe_lines(its, folder, BOOTSTRAP_COLUMNS)
     return its
+
+
+RUN_SETTING = r"monte_carlo_([0-9]+)_([0-9]+)$"
+
+
+def lift_interval_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Monte Carlo setting (iterations, sample size from the run folder name):
+    runs, mean lift and mean widths of the 95% and 90% intervals.
+
+    Shows how the interval narrows as the sample grows, the comparison made
+    across settings when runs are repeated with more iterations or larger samples.
+    """
+    per_run = lift_ops.lift_summary(inputs.lift_lines(spark, data_dir))
+    setting = per_run.select(
+        F.regexp_extract("run", RUN_SETTING, 1).try_cast("bigint").alias("iterations"),
+        F.regexp_extract("run", RUN_SETTING, 2).try_cast("bigint").alias("sample_size"),
+        "average", (F.col("hi95") - F.col("lo95")).alias("w95"), (F.col("hi90") - F.col("lo90")).alias("w90"))
+    return (setting.groupBy("iterations", "sample_size")
+            .agg(F.count(F.lit(1)).alias("runs"), F.avg("average").alias("mean_lift"),
+                 F.avg("w95").alias("mean_width_95"), F.avg("w90").alias("mean_width_90")))

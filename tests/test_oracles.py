@@ -54,6 +54,8 @@ JOBS = {
     "class_balance": visits.class_balance,
     "time_to_first_visit": visits.time_to_first_visit,
     "post_exposure_response": visits.post_exposure_response,
+    "lift_interval_by_setting": lift.lift_interval_by_setting,
+    "region_reach": audience.region_reach,
 }
 
 NAMES = sorted(n[:-4] for n in os.listdir(SQL_DIR) if n.endswith(".sql"))
