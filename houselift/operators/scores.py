@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import KEY
+from ..session import materialize
 from ..sources.feeds import SCORE_COLUMNS
 
 NUMERIC = ["estimated_hh_income", "household_size", "number_adults", "number_children"]
@@ -178,7 +179,7 @@ def nearest_controls(exposed: DataFrame, controls: DataFrame, score: str = "p1",
     xs = exposed.select(F.col(score).alias("s")).distinct().withColumn("kind", F.lit(1))
     cs = (controls.groupBy(F.col(score).alias("s")).agg(F.min(KEY).alias("c_id"))
           .withColumn("kind", F.lit(0)))
-    both = xs.withColumn("c_id", F.lit(None).cast("string")).unionByName(cs)
+    both = materialize(xs.withColumn("c_id", F.lit(None).cast("string")).unionByName(cs))
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(both.approxQuantile("s", probs, 0.001))) if n > 1 else []

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .. import FEEDS, KEY
+from .. import ATTRIBUTES, FEEDS, KEY
 from ..operators import exposure, response
 from ..operators.models import class_weights
 from ..operators.universe import complete_cases, union_sources
-from ..session import output_path
+from ..functions.parsing import fields
+from ..session import materialize, output_path
 from ..sources import sinks
-from ..sources.feeds import exposure_households, line_shape
+from ..sources.feeds import line_shape
 from . import inputs
 
 LABEL_EXPORTS = "response_labels_csv"
@@ -145,32 +146,30 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measurement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts surviving each stage from source rows to responding households."""
-    src = list(inputs.sources(spark, data_dir).values())
-    union = union_sources(src)
-    uni = inputs.universe(spark, data_dir)
-    lines = inputs.exposure_lines(spark, data_dir)
-    flagged = inputs.flagged(spark, data_dir)
-    labelled = inputs.labelled(spark, data_dir)
+    """Counts surviving each stage from source rows to responding households.
 
-    def one(stage: str, df: DataFrame) -> DataFrame:
-        return df.select(F.lit(stage).alias("stage"), F.col("n").cast("bigint").alias("n"))
-
-    stages = [
-        one("source_rows", union.agg(F.count(F.lit(1)).alias("n"))),
-        one("complete_rows", complete_cases(union).agg(F.count(F.lit(1)).alias("n"))),
-        one("universe_rows", uni.agg(F.count(F.lit(1)).alias("n"))),
-        one("universe_households", uni.agg(F.count_distinct(KEY).alias("n"))),
-        one("feed_lines", lines.agg(F.count(F.lit(1)).alias("n"))),
-        one("well_formed_lines",
-            lines.agg(F.count_if(line_shape("line", 4) == "ok").alias("n"))),
-        one("feed_households", exposure_households(lines).agg(F.count_distinct(KEY).alias("n"))),
-        one("exposed_households",
-            flagged.where(F.col("exposed") == 1).agg(F.count_distinct(KEY).alias("n"))),
-        one("responding_households",
-            labelled.where(F.col("response") == 1).agg(F.count_distinct(KEY).alias("n"))),
-    ]
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.unionByName(s)
-    return out
+    Four single-pass aggregates: the sources, the universe (checkpointed once
+    and reused by the later stages), the feed lines, and the labelled rows.
+    """
+    union = union_sources(list(inputs.sources(spark, data_dir).values()))
+    complete = F.lit(True)
+    for a in ATTRIBUTES:
+        complete = complete & F.col(a).isNotNull()
+    src = union.agg(F.count(F.lit(1)).alias("source_rows"), F.count_if(complete).alias("complete_rows"))
+    uni = materialize(complete_cases(union).distinct())
+    u = uni.agg(F.count(F.lit(1)).alias("universe_rows"), F.count_distinct(KEY).alias("universe_households"))
+    lines = inputs.exposure_lines(spark, data_dir)
+    ok = line_shape("line", 4) == F.lit("ok")
+    first = F.get(fields("line"), 0)
+    feed = lines.agg(F.count(F.lit(1)).alias("feed_lines"), F.count_if(ok).alias("well_formed_lines"),
+                     F.count_distinct(F.when(ok & (first != F.lit("")), first)).alias("feed_households"))
+    labelled = response.response_labels(exposure.flag_exposure(uni, lines), inputs.visits(spark, data_dir))
+    lab = labelled.agg(
+        F.count_distinct(F.when(F.col("exposed") == 1, F.col(KEY))).alias("exposed_households"),
+        F.count_distinct(F.when(F.col("response") == 1, F.col(KEY))).alias("responding_households"))
+    one = (src.withColumn("_k", F.lit(1)).join(u.withColumn("_k", F.lit(1)), "_k")
+           .join(feed.withColumn("_k", F.lit(1)), "_k").join(lab.withColumn("_k", F.lit(1)), "_k"))
+    stages = ["source_rows", "complete_rows", "universe_rows", "universe_households", "feed_lines",
+              "well_formed_lines", "feed_households", "exposed_households", "responding_households"]
+    pairs = ", ".join(f"'{s}', CAST({s} AS BIGINT)" for s in stages)
+    return one.select(F.expr(f"stack({len(stages)}, {pairs}) as (stage, n)"))
