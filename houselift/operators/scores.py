@@ -113,20 +113,23 @@ def confusion(kept_any: DataFrame) -> DataFrame:
 def exact_auc(df: DataFrame, score: str, label: str) -> tuple[int, int, float | None]:
     """Positives, negatives and the tie-corrected area under the ROC curve.
 
-    Uses the evaluator with ``numBins=0``: scores are grouped and sorted in a
-    distributed sort and the curve is built from every distinct score, so
-    tied scores count one half, the Mann-Whitney definition.
+    Rows are first reduced to (score, class, count) with a partial aggregate,
+    so the evaluator sorts distinct scores, not rows. The evaluator with
+    ``numBins=0`` builds the curve from every distinct score with counts as
+    weights, so tied scores count one half, the Mann-Whitney definition.
     """
-    data = df.select(F.col(score).cast("double").alias("_score"),
-                     F.col(label).cast("double").alias("_label"))
-    counts = data.agg(F.count_if(F.col("_label") == 1).alias("p"),
-                      F.count_if(F.col("_label") == 0).alias("n")).first()
-    pos, neg = int(counts["p"]), int(counts["n"])
+    cells = materialize(
+        df.select(F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
+        .where(F.col("_label").isin(0.0, 1.0))
+        .groupBy("_score", "_label").agg(F.count(F.lit(1)).cast("double").alias("_weight")))
+    counts = cells.agg(F.sum(F.when(F.col("_label") == 1, F.col("_weight"))).alias("p"),
+                       F.sum(F.when(F.col("_label") == 0, F.col("_weight"))).alias("n")).first()
+    pos, neg = int(counts["p"] or 0), int(counts["n"] or 0)
     if pos == 0 or neg == 0:
         return pos, neg, None
-    ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label",
+    ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label", weightCol="_weight",
                                        metricName="areaUnderROC", numBins=0)
-    return pos, neg, float(ev.evaluate(data))
+    return pos, neg, float(ev.evaluate(cells))
 
 
 def strata(kept: DataFrame, responders: DataFrame, n_strata: int = 5) -> DataFrame:

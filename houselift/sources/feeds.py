@@ -13,7 +13,7 @@ delivery columns) and raw text folders read with :func:`read_text_lines`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,6 +158,20 @@ def lift_checked(lines: DataFrame) -> DataFrame:
     return out.withColumn("usable", _lift_usable())
 
 
+def read_lift_run(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Lift result files of one run folder as lift lines (run, file_name, line_no, line).
+
+    ``line_no`` is the line's position within its file split, which is the
+    line number for files read as one split.
+    """
+    pos = F.row_number().over(Window.partitionBy("file_name").orderBy("_pos")) - 1
+    return (read_text_lines(spark, folder)
+            .select(F.lit(run).alias("run"), "file_name", "line",
+                    F.monotonically_increasing_id().alias("_pos"))
+            .withColumn("line_no", pos.cast("bigint"))
+            .select("run", "file_name", "line_no", "line"))
+
+
 def scan_lift(lines: DataFrame) -> DataFrame:
     """Typed rows of the usable lift lines, repeats kept."""
     typed = _lift_typed(lines)

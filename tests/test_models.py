@@ -136,3 +136,18 @@ def test_score_feed_surrogate_laws(spark):
     assert rmse < test.p1.std(ddof=0)
     shares = pdf.split.value_counts(normalize=True)
     assert 0.5 < shares["train"] < 0.7
+
+
+def test_bootstrap_lines_read_back_into_the_lift_summary(spark):
+    from houselift.operators.lift import lift_summary
+    from houselift.plans import lift as lift_jobs
+    from houselift.session import output_path
+    from houselift.sources.feeds import read_lift_run
+    d = os.path.join(data_root(), "sf0.001")
+    its = lift_jobs.bootstrap_lift(spark, d, iterations=300, seed=5)
+    folder = output_path(spark, "lift_runs", "bootstrap", "monte_carlo_300_5")
+    summary = lift_summary(read_lift_run(spark, folder, "bootstrap/monte_carlo_300_5")).first()
+    usable = its.where(F.col("lift").isNotNull()).count()
+    assert summary["n"] == usable
+    assert summary["max_iteration"] == 299
+    assert summary["average"] == pytest.approx(its.agg(F.avg("lift")).first()[0], rel=1e-9)
