@@ -24,8 +24,7 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    result = con.execute(sql)
-    table = result.to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.to_pandas(date_as_object=True)
 
 
