@@ -19,10 +19,3 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     weight = F.when(F.col("rows") == F.col("_max"), F.lit(1.0)).otherwise(F.col("_max") / F.col("rows"))
     return joined.select("label", "rows", weight.alias("weight"),
                          (F.col("rows") * weight).alias("weighted_rows"))
-
-
-def with_class_weights(df: DataFrame, label: str, weight_col: str = "weight") -> DataFrame:
-    """Attach the class weight of each row's label as ``weight_col`` (for ``weightCol``)."""
-    w = class_weights(df, label).select(F.col("label").alias("_label"), F.col("weight").alias(weight_col))
-    return (df.join(F.broadcast(w), F.col(label).cast("int") == F.col("_label"), "left")
-            .drop("_label"))

@@ -23,6 +23,7 @@ from .. import ATTRIBUTES, KEY
 from ..functions.hashing import uniform
 from ..session import materialize
 from .features import fit_encoder, with_text
+from .models import class_weights
 
 TRAIN_FRACTION = 0.8
 
@@ -58,15 +59,23 @@ def fit_cells(encoder: PipelineModel, cell_table: DataFrame,
 
 def fit_propensity(rows: DataFrame, label: str, attributes: Sequence[str] = ATTRIBUTES,
                    train: DataFrame | None = None, max_iter: int = 500,
-                   tol: float = 1e-12) -> PropensityFit:
+                   tol: float = 1e-12, balance_classes: bool = False) -> PropensityFit:
     """Fit P(label = 1 | attributes) with intercept and no penalty.
 
     The encoder is fitted on all ``rows`` so level indexes follow overall
     frequencies; the regression is fitted on ``train`` (default: all rows)
-    collapsed to weighted cells.
+    collapsed to weighted cells. With ``balance_classes`` each cell's count
+    is multiplied by its class weight (minority up-weighted to the
+    majority's total, at most twice the input size in all).
     """
     encoder = fit_encoder(rows, attributes)
-    data = cells(train if train is not None else rows, label, attributes)
+    source = train if train is not None else rows
+    data = cells(source, label, attributes)
+    if balance_classes:
+        w = class_weights(source, label).select(F.col("label").cast("double").alias("label"),
+                                                F.col("weight").alias("_cw"))
+        data = (data.join(F.broadcast(w), "label")
+                .withColumn("weight", F.col("weight") * F.col("_cw")).drop("_cw"))
     return PropensityFit(fit_cells(encoder, data, attributes, max_iter, tol), label, list(attributes))
 
 

@@ -151,3 +151,15 @@ def test_bootstrap_lines_read_back_into_the_lift_summary(spark):
     assert summary["n"] == usable
     assert summary["max_iteration"] == 299
     assert summary["average"] == pytest.approx(its.agg(F.avg("lift")).first()[0], rel=1e-9)
+
+
+def test_balanced_fit_weights_classes_equally(spark):
+    # Built rows: one level, 3 positives and 1 negative. Balanced, both classes weigh 3,
+    # so the fitted probability is 1/2; unbalanced it is the rate 3/4.
+    rows = spark.createDataFrame([(f"h{i}", "x", y) for i, y in enumerate([1, 1, 1, 0])],
+                                 "household_id string, level string, label int")
+    plain = propensity.score(propensity.fit_propensity(rows, "label", ["level"]), rows, attributes=["level"])
+    balanced = propensity.score(propensity.fit_propensity(rows, "label", ["level"], balance_classes=True),
+                                rows, attributes=["level"])
+    assert plain.first()["probability_1"] == pytest.approx(0.75, abs=1e-6)
+    assert balanced.first()["probability_1"] == pytest.approx(0.5, abs=1e-6)
