@@ -82,7 +82,7 @@ def feed_orphans(lines: DataFrame, universe: DataFrame) -> DataFrame:
 def market_reach(scanned: DataFrame, markets: DataFrame) -> DataFrame:
     """Distinct households and lines per feed and market, with market name and region.
 
-    ``markets`` is a fixed-size reference table, so it is broadcast.
+    ``markets`` is a fixed-size lookup table, so it is broadcast.
     """
     per = (scanned.where(F.col(KEY).isNotNull())
            .groupBy("feed", "market")
