@@ -14,8 +14,7 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     are one small aggregate; nothing per row is collected.
     """
     counts = df.groupBy(F.col(label).cast("int").alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    extremes = counts.agg(F.max("rows").alias("_max"), F.min("rows").alias("_min")).withColumn("_k", F.lit(1))
-    joined = counts.withColumn("_k", F.lit(1)).join(F.broadcast(extremes), "_k")
-    weight = F.when(F.col("rows") == F.col("_max"), F.lit(1.0)).otherwise(F.col("_max") / F.col("rows"))
-    return joined.select("label", "rows", weight.alias("weight"),
+    n_max = counts.select(F.max("rows")).scalar()
+    weight = F.when(F.col("rows") == n_max, F.lit(1.0)).otherwise(n_max / F.col("rows"))
+    return counts.select("label", "rows", weight.alias("weight"),
                          (F.col("rows") * weight).alias("weighted_rows"))

@@ -103,13 +103,12 @@ def top_households(visits: DataFrame, k: int = 10) -> DataFrame:
     (TakeOrderedAndProject), so only k rows per partition move.
     """
     per = qualifying_per_household(visits)
-    total = per.agg(F.sum("qualifying_visits").alias("_total")).withColumn("_k", F.lit(1))
+    total = per.select(F.sum("qualifying_visits")).scalar()
     top = per.orderBy(F.desc("qualifying_visits"), F.asc(KEY)).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("qualifying_visits"), F.asc(KEY))).cast("int"))
-    return (ranked.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
-            .select("rank", KEY, "qualifying_visits",
-                    (F.col("qualifying_visits") / F.col("_total")).alias("share")))
+    return ranked.select("rank", KEY, "qualifying_visits",
+                         (F.col("qualifying_visits") / total).alias("share"))
 
 
 def market_weekly(visits: DataFrame, markets: DataFrame) -> DataFrame:

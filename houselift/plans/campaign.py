@@ -55,11 +55,13 @@ def campaign_measurement(spark: SparkSession, data_dir: str, caliper: float = CA
                                   F.col("lift").alias("matched_lift"))
     counts = labelled.agg(F.count(F.lit(1)).alias("universe_rows"),
                           F.sum("response").cast("bigint").alias("responding_rows"))
-    out = (counts.withColumn("_k", F.lit(1))
-           .join(naive.withColumn("_k", F.lit(1)), "_k")
-           .join(m.withColumn("_k", F.lit(1)), "_k")
-           .join(interval.withColumn("_k", F.lit(1)), "_k"))
-    return out.select("universe_rows", "exposed_rows", "unexposed_rows", "responding_rows",
-                      "naive_lift", "pairs", "matched_exposed_rate", "matched_control_rate",
-                      "matched_lift", F.col("_ci")[0].alias("lift_lo95"),
-                      F.col("_ci")[1].alias("lift_hi95"))
+    ci = interval.select("_ci").scalar()
+    return counts.select(
+        "universe_rows", naive.select("exposed_rows").scalar().alias("exposed_rows"),
+        naive.select("unexposed_rows").scalar().alias("unexposed_rows"), "responding_rows",
+        naive.select("naive_lift").scalar().alias("naive_lift"),
+        m.select("pairs").scalar().alias("pairs"),
+        m.select("matched_exposed_rate").scalar().alias("matched_exposed_rate"),
+        m.select("matched_control_rate").scalar().alias("matched_control_rate"),
+        m.select("matched_lift").scalar().alias("matched_lift"),
+        ci[0].alias("lift_lo95"), ci[1].alias("lift_hi95"))

@@ -106,10 +106,8 @@ def matched_lift(spark: SparkSession, data_dir: str, caliper: float = CALIPER) -
     one = with_resp.agg(F.count(F.lit(1)).alias("pairs"),
                         F.avg(F.coalesce("_re", F.lit(0))).alias("exposed_rate"),
                         F.avg(F.coalesce("_rc", F.lit(0))).alias("control_rate"))
-    exposed_rows = (kept.where(F.col("exposurestatus") == 1).agg(F.count(F.lit(1)).alias("_n"))
-                    .withColumn("_k", F.lit(1)))
+    exposed_rows = kept.where(F.col("exposurestatus") == 1).select(F.count(F.lit(1))).scalar()
     lift = F.when((F.col("control_rate") != 0) & (F.col("pairs") > 0),
                   (F.col("exposed_rate") - F.col("control_rate")) / F.col("control_rate"))
-    return (one.withColumn("_k", F.lit(1)).join(F.broadcast(exposed_rows), "_k")
-            .select("pairs", (F.col("_n") - F.col("pairs")).alias("unmatched"),
-                    "exposed_rate", "control_rate", lift.alias("lift")))
+    return one.select("pairs", (exposed_rows - F.col("pairs")).alias("unmatched"),
+                      "exposed_rate", "control_rate", lift.alias("lift"))

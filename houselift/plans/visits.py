@@ -76,13 +76,11 @@ def response_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response rate and lift against the unexposed, per channel combination."""
     rates = response.rates_by(inputs.labelled(spark, data_dir), FEEDS)
     zero = F.col("tv_only") + F.col("web_only") + F.col("tv_and_web") == 0
-    base = (rates.where(zero).select(F.col("response_rate").alias("_r0"))
-            .withColumn("_k", F.lit(1)))
-    joined = rates.withColumn("_k", F.lit(1)).join(F.broadcast(base), "_k", "left")
+    r0 = rates.where(zero).select(F.max("response_rate")).scalar()
     lift = (F.when(zero, F.lit(0.0))
-            .when(F.col("_r0") != 0, (F.col("response_rate") - F.col("_r0")) / F.col("_r0")))
-    return joined.select(*FEEDS, "rows", "responders", "response_rate",
-                         lift.alias("lift_vs_unexposed"))
+            .when(r0 != 0, (F.col("response_rate") - r0) / r0))
+    return rates.select(*FEEDS, "rows", "responders", "response_rate",
+                        lift.alias("lift_vs_unexposed"))
 
 
 def naive_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,25 +102,22 @@ def post_exposure_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labelled = inputs.labelled(spark, data_dir)
     span = exposure.household_span(inputs.exposure_scan(spark, data_dir)).select(KEY, "first_exposed")
-    campaign = span.agg(F.min("first_exposed").alias("_start")).withColumn("_k", F.lit(1))
+    campaign_start = span.select(F.min("first_exposed")).scalar()
     latest = (inputs.visits(spark, data_dir).where(response.qualifies())
               .groupBy(KEY).agg(F.max("visit_start").alias("_latest")))
     rows = (labelled.select(KEY, "exposed")
             .join(span, KEY, "left")
-            .withColumn("_k", F.lit(1)).join(F.broadcast(campaign), "_k")
             .join(latest, KEY, "left"))
     start = F.when((F.col("exposed") == 1) & F.col("first_exposed").isNotNull(),
-                   F.col("first_exposed")).otherwise(F.col("_start"))
+                   F.col("first_exposed")).otherwise(campaign_start)
     post = F.coalesce(F.col("_latest") >= start, F.lit(False)).cast("int")
     per = (rows.groupBy("exposed").agg(F.count(F.lit(1)).alias("rows"),
                                        F.sum(post).cast("bigint").alias("responders"))
            .withColumn("response_rate", F.col("responders") / F.col("rows")))
-    both = per.agg(F.max(F.when(F.col("exposed") == 1, F.col("response_rate"))).alias("_e"),
-                   F.max(F.when(F.col("exposed") == 0, F.col("response_rate"))).alias("_u"))
-    lift = F.when(F.col("_u") != 0, (F.col("_e") - F.col("_u")) / F.col("_u"))
-    return (per.withColumn("_k", F.lit(1))
-            .join(F.broadcast(both.withColumn("_k", F.lit(1))), "_k")
-            .select("exposed", "rows", "responders", "response_rate", lift.alias("lift")))
+    e = per.select(F.max(F.when(F.col("exposed") == 1, F.col("response_rate")))).scalar()
+    u = per.select(F.max(F.when(F.col("exposed") == 0, F.col("response_rate")))).scalar()
+    lift = F.when(u != 0, (e - u) / u)
+    return per.select("exposed", "rows", "responders", "response_rate", lift.alias("lift"))
 
 
 def visit_duration_quantiles_approx(spark: SparkSession, data_dir: str,
@@ -167,9 +162,11 @@ def measurement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = labelled.agg(
         F.count_distinct(F.when(F.col("exposed") == 1, F.col(KEY))).alias("exposed_households"),
         F.count_distinct(F.when(F.col("response") == 1, F.col(KEY))).alias("responding_households"))
-    one = (src.withColumn("_k", F.lit(1)).join(u.withColumn("_k", F.lit(1)), "_k")
-           .join(feed.withColumn("_k", F.lit(1)), "_k").join(lab.withColumn("_k", F.lit(1)), "_k"))
-    stages = ["source_rows", "complete_rows", "universe_rows", "universe_households", "feed_lines",
-              "well_formed_lines", "feed_households", "exposed_households", "responding_households"]
-    pairs = ", ".join(f"'{s}', CAST({s} AS BIGINT)" for s in stages)
-    return one.select(F.expr(f"stack({len(stages)}, {pairs}) as (stage, n)"))
+    stages = {"source_rows": src, "complete_rows": src, "universe_rows": u, "universe_households": u,
+              "feed_lines": feed, "well_formed_lines": feed, "feed_households": feed,
+              "exposed_households": lab, "responding_households": lab}
+    out = None
+    for stage, agg in stages.items():
+        row = agg.select(F.lit(stage).alias("stage"), F.col(stage).cast("bigint").alias("n"))
+        out = row if out is None else out.unionByName(row)
+    return out
