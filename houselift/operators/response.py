@@ -144,15 +144,26 @@ def household_visits(universe: DataFrame, visits: DataFrame) -> DataFrame:
 def time_to_first_visit(span: DataFrame, visits: DataFrame) -> DataFrame:
     """Hours from each household's first exposure to its first qualifying visit after it.
 
-    The join is on household with one row per household on the exposure side;
-    a household holding a large share of visits is split across tasks by
-    adaptive skew-join handling, and the per-household minimum is partially
-    aggregated in each task before the final exchange.
+    Visits are never joined row by row to households. For days after the
+    exposure day only each (household, day)'s earliest qualifying visit
+    matters, so visits are first reduced to one row per household and day (a
+    partial aggregate: a household with millions of visits becomes at most one
+    row per campaign day). Only the exposure day itself needs raw rows, and
+    the join on (household, day) brings just that day's visits.
     """
-    firsts = span.where(F.col("first_exposed").isNotNull()).select(KEY, "first_exposed")
-    qv = visits.where(qualifies()).select(KEY, "visit_start")
-    joined = qv.join(firsts, KEY).where(F.col("visit_start") >= F.col("first_exposed"))
-    per = joined.groupBy(KEY, "first_exposed").agg(F.min("visit_start").alias("first_visit"))
+    firsts = (span.where(F.col("first_exposed").isNotNull())
+              .select(KEY, "first_exposed", utc_date("first_exposed").alias("_day")))
+    qv = visits.where(qualifies()).select(KEY, "visit_start", utc_date("visit_start").alias("_day"))
+    daily = qv.groupBy(KEY, "_day").agg(F.min("visit_start").alias("_daily_first"))
+    later = (daily.join(firsts.select(KEY, F.col("_day").alias("_first_day")), KEY)
+             .where(F.col("_day") > F.col("_first_day"))
+             .groupBy(KEY).agg(F.min("_daily_first").alias("_later")))
+    same_day = (qv.join(firsts, [KEY, "_day"])
+                .where(F.col("visit_start") >= F.col("first_exposed"))
+                .groupBy(KEY).agg(F.min("visit_start").alias("_same")))
+    per = (firsts.join(same_day, KEY, "left").join(later, KEY, "left")
+           .withColumn("first_visit", F.coalesce("_same", "_later"))
+           .where(F.col("first_visit").isNotNull()))
     return per.select(KEY, "first_exposed", "first_visit",
                       hours_between("first_exposed", "first_visit").alias("hours"))
 
