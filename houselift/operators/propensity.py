@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +24,15 @@ from pyspark.sql import functions as F
 from .. import ATTRIBUTES, KEY
 from ..functions.hashing import uniform
 from ..session import materialize
-from .features import fit_encoder, with_text
+from .features import fit_encoder, index_names, onehot_names, text_names, with_text
 from .models import class_weights
 
 TRAIN_FRACTION = 0.8
+MEAN_COL = "_fitted_mean"
+# Smallest distance from 0 and 1 a reported probability keeps: margins of
+# separated levels can grow until the logistic function rounds to 0 or 1 in
+# double precision, and a fitted probability is never exactly 0 or 1.
+PROBABILITY_FLOOR = 1e-15
 
 
 @dataclass
@@ -42,8 +49,8 @@ def cells(rows: DataFrame, label: str, attributes: Sequence[str] = ATTRIBUTES) -
 
 
 def fit_cells(encoder: PipelineModel, cell_table: DataFrame,
-              attributes: Sequence[str] = ATTRIBUTES, max_iter: int = 500,
-              tol: float = 1e-12) -> PipelineModel:
+              attributes: Sequence[str] = ATTRIBUTES, max_iter: int = 100,
+              tol: float = 1e-6) -> PipelineModel:
     """Fit the regression on weighted cells (``label``, ``weight``) behind an encoder.
 
     The encoded cells are checkpointed once, since the optimiser reads them
@@ -58,11 +65,14 @@ def fit_cells(encoder: PipelineModel, cell_table: DataFrame,
 
 
 def fit_propensity(rows: DataFrame, label: str, attributes: Sequence[str] = ATTRIBUTES,
-                   train: DataFrame | None = None, max_iter: int = 500,
-                   tol: float = 1e-12, balance_classes: bool = False) -> PropensityFit:
+                   train: DataFrame | None = None, max_iter: int = 100,
+                   tol: float = 1e-6, balance_classes: bool = False) -> PropensityFit:
     """Fit P(label = 1 | attributes) with intercept and no penalty.
 
-    The encoder is fitted on all ``rows`` so level indexes follow overall
+    Optimiser settings are Spark's defaults (100 iterations, tolerance 1e-6):
+    the score equations of every level then hold to about 1e-5 of the level's
+    rows, while coefficients of separated levels stay finite. The encoder is
+    fitted on all ``rows`` so level indexes follow overall
     frequencies; the regression is fitted on ``train`` (default: all rows)
     collapsed to weighted cells. With ``balance_classes`` each cell's count
     is multiplied by its class weight (minority up-weighted to the
@@ -85,7 +95,9 @@ def score(fit: PropensityFit | PipelineModel, rows: DataFrame, output: str = "pr
     model = fit.model if isinstance(fit, PropensityFit) else fit
     original = rows.columns
     scored = model.transform(with_text(rows, attributes))
-    return scored.select(*original, vector_to_array("probability")[1].alias(output))
+    p = vector_to_array("probability")[1] if "probability" in scored.columns else F.col(MEAN_COL)
+    bounded = F.least(F.greatest(p, F.lit(PROBABILITY_FLOOR)), F.lit(1.0 - PROBABILITY_FLOOR))
+    return scored.select(*original, bounded.alias(output))
 
 
 def training_flag(seed: int, fraction: float = TRAIN_FRACTION) -> F.Column:
@@ -119,7 +131,7 @@ def has_separated_level(rows: DataFrame, separated: DataFrame,
 
 
 def maximum_likelihood(rows: DataFrame, label: str, attributes: Sequence[str] = ATTRIBUTES,
-                       max_rounds: int = 10) -> DataFrame:
+                       max_rounds: int = 10, max_iter: int = 1000, tol: float = 1e-14) -> DataFrame:
     """Maximum-likelihood probability for every row, separated levels at their limit.
 
     A level whose rows all share one label has no finite estimate; in the
@@ -142,8 +154,50 @@ def maximum_likelihood(rows: DataFrame, label: str, attributes: Sequence[str] =
         remaining = flagged.where(~F.col("_separated")).drop("_separated")
     probs = resolved.select(*attributes, "probability_1").distinct()
     if not remaining.isEmpty():
-        encoder = fit_encoder(remaining, attributes)
-        model = fit_cells(encoder, remaining.withColumnRenamed("_y", "label"), attributes,
-                          max_iter=1000, tol=1e-14)
+        lab = remaining.withColumnRenamed("_y", "label")
+        candidates = [fit_cells(fit_encoder(remaining, attributes), lab, attributes,
+                                max_iter=max_iter, tol=tol)]
+        try:
+            candidates.append(fit_irls(lab, attributes))
+        except Exception as exc:  # a singular design: keep the quasi-Newton fit alone
+            if "singular" not in str(exc).lower() and "cholesky" not in str(exc).lower():
+                raise
+        model = min(candidates, key=lambda m: level_residual(m, lab, attributes))
         probs = probs.unionByName(score(model, remaining.select(*attributes).distinct()))
     return rows.join(probs, list(attributes), "left")
+
+
+def fit_irls(cell_table: DataFrame, attributes: Sequence[str] = ATTRIBUTES,
+             max_iter: int = 100, tol: float = 1e-12) -> PipelineModel:
+    """Newton (IRLS) fit of the same model on weighted cells, with reference coding.
+
+    Dropping one level per attribute makes the design full rank, so the
+    weighted normal equations have a unique solution and Newton steps
+    converge to machine precision when the data allow a finite optimum.
+    """
+    text = with_text(cell_table.select(*attributes, "label", "weight"), attributes)
+    # Every level is seen when fitting, and no slot is kept for unseen ones: the
+    # dropped reference level must be a real level for the design to be full rank.
+    indexer = StringIndexer(inputCols=text_names(attributes), outputCols=index_names(attributes),
+                            stringOrderType="frequencyDesc", handleInvalid="error").fit(text)
+    encoder = OneHotEncoder(inputCols=index_names(attributes), outputCols=onehot_names(attributes),
+                            dropLast=True, handleInvalid="error").fit(indexer.transform(text))
+    assembler = VectorAssembler(inputCols=onehot_names(attributes), outputCol="features")
+    prep = PipelineModel(stages=[indexer, encoder, assembler])
+    encoded = materialize(prep.transform(text).select("features", "label", "weight"))
+    glr = GeneralizedLinearRegression(family="binomial", link="logit", weightCol="weight",
+                                      predictionCol=MEAN_COL, regParam=0.0, maxIter=max_iter, tol=tol)
+    return PipelineModel(stages=[*prep.stages, glr.fit(encoded)])
+
+
+def level_residual(model: PipelineModel, cell_table: DataFrame,
+                   attributes: Sequence[str] = ATTRIBUTES) -> float:
+    """Largest |sum of fitted probability - count of label 1| over all attribute levels."""
+    scored = score(model, cell_table, "_p", attributes)
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("level"))
+                      for a in attributes])
+    resid = (F.col("_p") - F.col("label")) * F.col("weight")
+    per = (scored.select(resid.alias("_r"), F.inline(pairs)).groupBy("attribute", "level")
+           .agg(F.abs(F.sum("_r")).alias("_e")))
+    worst = per.agg(F.max("_e")).first()[0]
+    return float("inf") if worst is None or worst != worst else float(worst)
