@@ -50,7 +50,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = inputs.flagged(spark, data_dir)
     path = output_path(spark, "exports", "exposure_flags_multi_csv")
     sinks.write_csv(flagged, path)
-    return spark.read.schema(flagged.schema).option("header", "true").csv(path)
+    return sinks.read_csv(spark, path, flagged.schema)
 
 
 def single_file_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def single_file_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     train = inputs.labelled(spark, data_dir).where(F.col("split") == "train").drop("split")
     path = output_path(spark, "exports", "response_train_single_csv")
     sinks.write_single_csv(train, path)
-    return spark.read.schema(train.schema).option("header", "true").csv(path)
+    return sinks.read_csv(spark, path, train.schema)
 
 
 def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:

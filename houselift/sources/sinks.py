@@ -26,9 +26,23 @@ def write_table(df: DataFrame, name: str, path: str | None = None,
     return df.sparkSession.table(name)
 
 
+# CSV options that keep text exactly as delivered: Spark's CSV writer trims
+# leading and trailing spaces unless told not to. Empty text is written as ""
+# and NULL as an empty field; reading back with a null marker that never occurs
+# keeps the two apart, and multi-line values need multi-line reading.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0001"}
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Multi-part CSV with a header; every task writes its own part."""
-    df.write.mode(mode).option("header", "true").csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark, path: str, schema) -> DataFrame:
+    """Read back CSV written by :func:`write_csv` with its schema."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -38,7 +52,7 @@ def write_single_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     known to be modest; the plan that feeds it stays parallel up to the last
     exchange.
     """
-    df.repartition(1).write.mode(mode).option("header", "true").csv(path)
+    df.repartition(1).write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def write_pipe_lines(df: DataFrame, path: str, columns: list[str], mode: str = "overwrite") -> None:
