@@ -29,3 +29,13 @@ def test_delimited_files_scan_like_the_line_table(spark):
     from_table = audience.exposure_feed_scan(spark, d)
     cols = ["feed", "household_id", "market"]
     assert _rows(from_files, cols) == _rows(from_table, cols)
+
+
+def test_logistic_score_identities(spark):
+    import math
+    d = os.path.join(data_root(), "sf0.001")
+    for r in steps.logistic_score(spark, d).collect():
+        p = 1 / (1 + math.exp(-r["margin"])) if r["margin"] > -700 else 0.0
+        assert abs(r["probability_1"] - p) <= 1e-12
+        assert abs(r["probability_0"] + r["probability_1"] - 1) <= 1e-12
+        assert r["prediction"] == (1 if r["probability_1"] > 0.5 else 0)
