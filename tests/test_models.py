@@ -163,3 +163,20 @@ def test_balanced_fit_weights_classes_equally(spark):
                                 rows, attributes=["level"])
     assert plain.first()["probability_1"] == pytest.approx(0.75, abs=1e-6)
     assert balanced.first()["probability_1"] == pytest.approx(0.5, abs=1e-6)
+
+
+def test_propensity_auc_equals_pair_count(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    run = models.propensity_run(spark, d, "web_only")
+    report = {r["row_set"]: r for r in models._auc_rows(spark, run).collect()}
+    pdf = run.rows.toPandas()
+    for name, flag in [("training", 1), ("held_out", 0)]:
+        part = pdf[pdf.in_training == flag]
+        pos = part[part.web_only == 1].probability_1.tolist()
+        neg = part[part.web_only == 0].probability_1.tolist()
+        assert report[name]["rows"] == len(part)
+        if pos and neg:
+            wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+            assert report[name]["auc"] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-9)
+        else:
+            assert report[name]["auc"] is None
