@@ -118,18 +118,37 @@ def exact_auc(df: DataFrame, score: str, label: str) -> tuple[int, int, float |
     ``numBins=0`` builds the curve from every distinct score with counts as
     weights, so tied scores count one half, the Mann-Whitney definition.
     """
+    return exact_auc_by(df, score, label, None)[None]
+
+
+def exact_auc_by(df: DataFrame, score: str, label: str,
+                 group: str | None) -> dict[object, tuple[int, int, float | None]]:
+    """:func:`exact_auc` for each value of ``group`` (or the whole input when None).
+
+    One grouped, checkpointed table of (group, score, class, count) serves
+    every group's count and curve.
+    """
+    keys = [F.col(group).alias("_group")] if group else [F.lit(None).cast("string").alias("_group")]
     cells = materialize(
-        df.select(F.col(score).cast("double").alias("_score"), F.col(label).cast("double").alias("_label"))
+        df.select(*keys, F.col(score).cast("double").alias("_score"),
+                  F.col(label).cast("double").alias("_label"))
         .where(F.col("_label").isin(0.0, 1.0))
-        .groupBy("_score", "_label").agg(F.count(F.lit(1)).cast("double").alias("_weight")))
-    counts = cells.agg(F.sum(F.when(F.col("_label") == 1, F.col("_weight"))).alias("p"),
-                       F.sum(F.when(F.col("_label") == 0, F.col("_weight"))).alias("n")).first()
-    pos, neg = int(counts["p"] or 0), int(counts["n"] or 0)
-    if pos == 0 or neg == 0:
-        return pos, neg, None
+        .groupBy("_group", "_score", "_label").agg(F.count(F.lit(1)).cast("double").alias("_weight")))
+    counts = cells.groupBy("_group").agg(
+        F.sum(F.when(F.col("_label") == 1, F.col("_weight"))).alias("p"),
+        F.sum(F.when(F.col("_label") == 0, F.col("_weight"))).alias("n")).collect()
+    out: dict[object, tuple[int, int, float | None]] = {}
     ev = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label", weightCol="_weight",
                                        metricName="areaUnderROC", numBins=0)
-    return pos, neg, float(ev.evaluate(cells))
+    for row in counts:
+        pos, neg = int(row["p"] or 0), int(row["n"] or 0)
+        key = row["_group"]
+        if pos == 0 or neg == 0:
+            out[key] = (pos, neg, None)
+            continue
+        part = cells.where(F.col("_group").eqNullSafe(F.lit(key)))
+        out[key] = (pos, neg, float(ev.evaluate(part)))
+    return out
 
 
 def strata(kept: DataFrame, responders: DataFrame, n_strata: int = 5) -> DataFrame:

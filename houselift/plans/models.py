@@ -47,10 +47,10 @@ def _score_columns(run: PropensityRun) -> DataFrame:
 
 
 def _auc_rows(spark: SparkSession, run: PropensityRun) -> DataFrame:
+    by_set = scores.exact_auc_by(run.rows, "probability_1", run.label, "in_training")
     out = []
     for name, flag in [("training", 1), ("held_out", 0)]:
-        part = run.rows.where(F.col("in_training") == flag)
-        pos, neg, auc = scores.exact_auc(part, "probability_1", run.label)
+        pos, neg, auc = by_set.get(flag, (0, 0, None))
         out.append((name, pos + neg, auc))
     schema = T.StructType([T.StructField("row_set", T.StringType()),
                            T.StructField("rows", T.LongType()),
