@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselift.llm import fuse
-from houselift.llm.tables import stored, table
+from houselift.llm.tables import rows_of, stored, table, text_fingerprint
 
 BUCKET_KEYS = 50_000
 
@@ -27,9 +27,9 @@ def normalised(text: Column) -> Column:
 
 
 def digests(docs: DataFrame) -> DataFrame:
-    """doc_id, digest (SHA-256 of the normalised text), its first 64 bits, and a number for the row."""
+    """doc_id, digest (SHA-256 of the normalised text), the digest's first 60 bits, the text's own fingerprint, and a number for the row."""
     digest = F.sha2(normalised(F.col("text")), 256)
-    return (docs.select("doc_id", digest.alias("digest"), F.monotonically_increasing_id().alias("row"))
+    return (docs.select("doc_id", digest.alias("digest"), text_fingerprint(docs).alias("fingerprint"), F.monotonically_increasing_id().alias("row"))
             .withColumn("key", F.conv(F.substring("digest", 1, 15), 16, 10).cast("bigint")))
 
 
@@ -60,7 +60,7 @@ def exact_copies(batch: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Group equal texts of a batch and a snapshot; the row with the largest doc_id of a group stays.
 
     One row for each input row of either: doc_id, keep_id, group_size, kept,
-    text_sha256, in_snapshot. Of rows that share the largest doc_id one is kept; a
+    text_sha256, in_snapshot and the fingerprint of the text. Of rows that share the largest doc_id one is kept; a
     null doc_id is smaller than any other. Both tables need doc_id and text; either may be empty.
     """
     rows = stored(digests(snapshot).withColumn("in_snapshot", F.lit(True)).unionByName(digests(batch).withColumn("in_snapshot", F.lit(False))))
@@ -79,7 +79,7 @@ def exact_copies(batch: DataFrame, snapshot: DataFrame) -> DataFrame:
     return rows.join(groups, "digest").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), F.col("n").alias("group_size"),
         ((F.col("best.row") == F.col("row")) & (F.col("best.in_snapshot") == F.col("in_snapshot"))).alias("kept"),
-        F.col("digest").alias("text_sha256"), "in_snapshot")
+        F.col("digest").alias("text_sha256"), "in_snapshot", "fingerprint")
 
 
 def halves(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -95,13 +95,9 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
     Null texts count as empty. Of rows with the same doc_id and text, any one stays.
     """
-    names = docs.columns
-    kept = exact_copies(*halves(docs)).where("kept").select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"))
-    matched = docs.withColumn("__own", F.sha2(normalised(F.col("text")), 256)).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__own") == F.col("__digest")))
-    return matched.dropDuplicates(["__id", "__digest"]).select(*names)
+    return rows_of(docs, exact_copies(*halves(docs)).where("kept"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the copy that stays, the size of its group and whether it is the one."""
-    return exact_copies(*halves(table(spark, data_dir, "documents"))).drop("in_snapshot")
+    return exact_copies(*halves(table(spark, data_dir, "documents"))).drop("in_snapshot", "fingerprint")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from houselift.session import checkpoint_dir
 
@@ -23,3 +24,15 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of `docs`, with all its columns, for each doc_id and text fingerprint in `chosen`."""
+    key = {"__id": F.col("doc_id"), "__print": text_fingerprint(docs)}
+    picked = chosen.select(F.col("doc_id").alias("__picked"), F.col("fingerprint").alias("__wanted"))
+    return (docs.withColumns(key).join(picked, F.col("__id").eqNullSafe(F.col("__picked")) & (F.col("__print") == F.col("__wanted")))
+            .dropDuplicates(list(key)).select(*docs.columns))
+
+
+def text_fingerprint(docs: DataFrame) -> Column:
+    return F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
