@@ -20,6 +20,10 @@ WORD_BASE = 0xC2B2AE3D27D4EB4F
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: ASCII letters and digits, and every byte of a character beyond ASCII
+LETTERS = np.zeros(256, bool)
+LETTERS[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+
 _rng = np.random.default_rng(20240229)
 BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 FOLDED_VALUES = BYTE_VALUES.copy()
@@ -59,7 +63,8 @@ def stretches(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarra
 class Texts:
     """The texts of one block of rows: bytes, row borders and word borders."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, inside: np.ndarray = ~SPACE):
+        """inside: marks the bytes that words are made of."""
         texts = texts.cast(pa.large_string()) if not pa.types.is_large_string(texts.type) else texts
         if texts.null_count:
             texts = texts.fill_null("")
@@ -67,8 +72,7 @@ class Texts:
         borders = np.frombuffer(borders, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
         self.bytes = np.frombuffer(data, np.uint8)[borders[0]:borders[-1]] if data else np.zeros(0, np.uint8)
         self.borders = borders - borders[0]
-        inside = ~SPACE[self.bytes]
-        self.starts, self.ends = self.runs(inside)
+        self.starts, self.ends = self.runs(inside[self.bytes])
         #: first word of each row, then the number of words
         self.rows = np.searchsorted(self.starts, self.borders)
 
@@ -89,6 +93,12 @@ class Texts:
         np.cumsum(marks, out=sums[1:])
         return np.diff(sums[self.borders])
 
+    def characters(self, at: np.ndarray) -> np.ndarray:
+        """Code points before a byte, counted from the beginning of all texts."""
+        sums = np.zeros(len(self.bytes) + 1, np.int64)
+        np.cumsum((self.bytes & 0xC0) != 0x80, out=sums[1:])
+        return sums[at]
+
     def word_hashes(self, folded: bool = False) -> np.ndarray:
         """One hash for each word; folded: A-Z count as a-z."""
         return stretches((FOLDED_VALUES if folded else BYTE_VALUES)[self.bytes], BYTE_BASE, self.starts, self.ends)
