@@ -26,10 +26,10 @@ from houselift.llm.words import WORD_BASE, Texts, blocks, mix, stretches
 
 PHRASE = 5
 SIMILARITY = 0.8
-COORDINATES = 1024
+COORDINATES = 256
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares at least one band with probability 0.99995
 
-DOUBT = 0.06  # five standard errors of an estimate from so many coordinates
+DOUBT = 0.1  # four standard errors of an estimate from so many coordinates
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
