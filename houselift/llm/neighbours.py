@@ -7,8 +7,9 @@ of the signature, which keeps its earliest dart. Two signatures agree in a
 coordinate with a probability equal to the texts' weighted Jaccard similarity.
 
 Bands of coordinates bring likely pairs together. No pairs are listed within a
-band's group: each member is compared with the group's leader, and the members
-unlike it go on with a new leader.
+band's group: each member is compared with the group's leader, the member that
+shares most with others, which in a family of edited copies is the original.
+Members unlike their leader go on in narrower groups, which also agree in another band.
 """
 
 from __future__ import annotations
@@ -181,25 +182,31 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """
     signed = stored(signature_table(docs))
     sketches = signed.select("row", "sketch")
-    members = signed.select("row", F.explode("bands").alias("band"))
-    links, classes = None, None
+    members = signed.select("row", F.posexplode("bands").alias("nth", "group"))
+    links, classes, turn = None, None, 0
     while True:
-        leaders = members.groupBy("band").agg(F.min("row").alias("leader"), F.max("row").alias("last")).where("leader != last").drop("last")
-        members = stored(members.join(leaders, "band").where("row != leader"))
+        sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        members = stored(members.join(sizes, "group"))
         if members.isEmpty():
             break
+        shared = members.groupBy("row").agg(F.sum("n").alias("shared"))
+        leaders = members.join(shared, "row").groupBy("group").agg(F.max(F.struct("shared", "row"))["row"].alias("leader"))
+        members = stored(members.join(leaders, "group").where("row != leader").drop("n"))
         pairs = (members.select("row", "leader").distinct().join(sketches, "row")
                  .join(sketches.select(F.col("row").alias("leader"), F.col("sketch").alias("other")), "leader"))
         judged = stored(pairs.select("row", "leader", similarity("sketch", "other").alias("similarity")))
         judged = stored(exact_where_close(judged, signed, docs, least))
-        more = judged.where(F.col("similarity") >= least).select(F.col("leader").alias("a"), F.col("row").alias("b"))
+        more = judged.where(F.col("similarity") >= least).select(F.least("leader", "row").alias("a"), F.greatest("leader", "row").alias("b"))
         links = more if links is None else links.unionByName(more)
         classes = components(links)
         # those unlike their leader go on, unless all of their group are linked by now
-        unlike = members.join(judged.where(F.col("similarity") < least).select("row", "leader"), ["row", "leader"], "left_semi").select("band", "row")
+        unlike = members.join(judged.where(F.col("similarity") < least).select("row", "leader"), ["row", "leader"], "left_semi")
         rooted = unlike.join(classes.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
-        open_groups = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
-        members = unlike.join(open_groups, "band", "left_semi")
+        several = rooted.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("group")
+        other_bands = [F.get("bands", (F.col("nth") + step) % BANDS) for step in ((1, 7, 13) if turn == 0 else (turn * 3 + 1,))]
+        members = (unlike.join(several, "group", "left_semi").join(signed.select("row", "bands"), "row")
+                   .select("row", "nth", F.explode(F.array(*[F.xxhash64("group", band) for band in other_bands])).alias("group")))
+        turn += 1
 
     everyone = signed.select("row", "doc_id", "fingerprint")
     if classes is not None:
