@@ -11,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal: optional sign, digits, optional fraction ("3", "-3.7", "007", "3.").
-SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # A finite number in decimal or scientific notation ("0.05", "5e-05", ".5", "-1E3").
-FINITE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FINITE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # A 64-bit integer with optional sign; leading zeros allowed.
-INTEGER = r"^[+-]?[0-9]+$"
+INTEGER = r"^[+-]?[0-9]+\z"
 # Exposure times: "YYYY-MM-DD HH:MM:SS" or "YYYY-MM-DDTHH:MM:SSZ", both UTC.
-SPACE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+SPACE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 PIPE = r"\|"
 

@@ -41,12 +41,12 @@ def flag_exposure(universe: DataFrame, lines: DataFrame, feeds: list[str] = FEED
 
 
 def audience_counts(lines: DataFrame) -> DataFrame:
-    """Distinct households and well-formed lines per feed."""
+    """Distinct households and well-formed lines per feed; a feed without any usable line counts 0."""
     hh = F.get(fields("line"), 0)
-    wf = lines.select("feed", "line").where(line_shape("line", 4) == F.lit("ok"))
-    return (wf.groupBy("feed")
-            .agg(F.count_distinct(F.when(hh != F.lit(""), hh)).alias("households"),
-                 F.count(F.lit(1)).alias("lines")))
+    usable = line_shape("line", 4) == F.lit("ok")
+    return (lines.groupBy("feed")
+            .agg(F.count_distinct(F.when(usable & (hh != F.lit("")), hh)).alias("households"),
+                 F.count_if(usable).alias("lines")))
 
 
 def segment_counts(flagged: DataFrame) -> DataFrame:
@@ -76,7 +76,8 @@ def feed_orphans(lines: DataFrame, universe: DataFrame) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("households"),
                 F.count_if(F.col("in_u").isNull()).alias("orphans")))
     share = F.when(F.col("households") > 0, F.col("orphans") / F.col("households"))
-    return per.select("feed", "households", "orphans", share.alias("orphan_share"))
+    return (lines.select("feed").distinct().join(per, "feed", "left").fillna(0, ["households", "orphans"])
+            .select("feed", "households", "orphans", share.alias("orphan_share")))
 
 
 def market_reach(scanned: DataFrame, markets: DataFrame) -> DataFrame:

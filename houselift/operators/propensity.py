@@ -131,7 +131,7 @@ def has_separated_level(rows: DataFrame, separated: DataFrame,
 
 
 def maximum_likelihood(rows: DataFrame, label: str, attributes: Sequence[str] = ATTRIBUTES,
-                       max_rounds: int = 10, max_iter: int = 1000, tol: float = 1e-14) -> DataFrame:
+                       max_iter: int = 1000, tol: float = 1e-14) -> DataFrame:
     """Maximum-likelihood probability for every row, separated levels at their limit.
 
     A level whose rows all share one label has no finite estimate; in the
@@ -143,7 +143,7 @@ def maximum_likelihood(rows: DataFrame, label: str, attributes: Sequence[str] =
     cell_rows = materialize(cells(rows, label, attributes).withColumnRenamed("label", "_y"))
     resolved = cell_rows.limit(0).withColumn("probability_1", F.lit(None).cast("double"))
     remaining = cell_rows
-    for _ in range(max_rounds):
+    while True:  # each turn resolves at least one level
         sep = separated_levels(remaining, "_y", attributes)
         if sep.isEmpty():
             break

@@ -118,7 +118,7 @@ def exact_auc(df: DataFrame, score: str, label: str) -> tuple[int, int, float |
     ``numBins=0`` builds the curve from every distinct score with counts as
     weights, so tied scores count one half, the Mann-Whitney definition.
     """
-    return exact_auc_by(df, score, label, None)[None]
+    return exact_auc_by(df, score, label, None).get(None, (0, 0, None))
 
 
 def exact_auc_by(df: DataFrame, score: str, label: str,
@@ -184,6 +184,10 @@ def inverse_probability_lift(rows: DataFrame, responders: DataFrame, trim: float
     return one.withColumn("lift", lift)
 
 
+# Distinct scores in one range of the nearest-score search.
+RANGE_ROWS = 100_000
+
+
 def nearest_controls(exposed: DataFrame, controls: DataFrame, score: str = "p1",
                      caliper: float = 0.01, buckets: int | None = None) -> DataFrame:
     """For each exposed row, the control with the nearest score within the caliper.
@@ -202,18 +206,20 @@ def nearest_controls(exposed: DataFrame, controls: DataFrame, score: str = "p1",
     cs = (controls.groupBy(F.col(score).alias("s")).agg(F.min(KEY).alias("c_id"))
           .withColumn("kind", F.lit(0)))
     both = materialize(xs.withColumn("c_id", F.lit(None).cast("string")).unionByName(cs))
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), both.count() // RANGE_ROWS)
     probs = [i / n for i in range(1, n)]
     bounds = sorted(set(both.approxQuantile("s", probs, 0.001))) if n > 1 else []
     splits = [-float("inf"), *bounds, float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="_b").transform(both) \
         if len(splits) > 2 else both.withColumn("_b", F.lit(0.0))
     ctrl = F.when(F.col("kind") == 0, F.struct(F.col("s").alias("cs"), F.col("c_id").alias("cid")))
-    w = Window.partitionBy("_b").orderBy("s", "kind")
+    # Both frames end at the current row: a frame that ends with the range would be read anew for each row.
+    up = Window.partitionBy("_b").orderBy("s", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    down = Window.partitionBy("_b").orderBy(F.desc("s"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
     scanned = bucketed.select(
         "_b", "s", "kind",
-        F.last(ctrl, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("below"),
-        F.first(ctrl, ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing)).alias("above"))
+        F.last(ctrl, ignorenulls=True).over(up).alias("below"),
+        F.last(ctrl, ignorenulls=True).over(down).alias("above"))
     # Neighbours across ranges: the last control of earlier ranges, the first of later ones.
     ends = bucketed.where(F.col("kind") == 0).groupBy("_b").agg(
         F.max_by(F.struct(F.col("s").alias("cs"), F.col("c_id").alias("cid")), "s").alias("_hi"),

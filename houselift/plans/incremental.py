@@ -21,14 +21,14 @@ def _store(spark: SparkSession, name: str, data_dir: str) -> str:
 
 
 def exposure_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exposure flags of the universe, merged in one arrival day of feed lines at a time."""
+    """Exposure flags of the universe, kept current by merging the feed lines that arrived since the last run."""
     return upserts.exposure_upsert(spark, inputs.universe(spark, data_dir),
                                    inputs.exposure_lines(spark, data_dir),
                                    _store(spark, "exposure_upsert", data_dir))
 
 
 def response_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Response labels, merged in one arrival day of visits at a time."""
+    """Response labels, kept current by merging the visits that arrived since the last run."""
     labelled = inputs.labelled(spark, data_dir).drop("split")
     return upserts.response_upsert(spark, labelled, inputs.visits(spark, data_dir),
                                    _store(spark, "response_upsert", data_dir))

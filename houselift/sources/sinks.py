@@ -10,19 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import output_path
 
 def write_table(df: DataFrame, name: str, path: str | None = None,
                 partitions: int | None = None) -> DataFrame:
     """Store ``df`` as table ``name`` (Parquet), replacing any earlier version.
 
-    With ``path`` the table is external, its files kept at that location.
-    Returns the stored table.
+    The table is external: its files lie at ``path``, by default in a folder of
+    the output root named like the table. A session whose catalog does not know
+    the table can therefore replace it too. Returns the stored table.
     """
     out = df.repartition(partitions) if partitions else df
-    writer = out.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    target = path or output_path(df.sparkSession, "tables", name)
+    out.write.mode("overwrite").format("parquet").option("path", target).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

@@ -1,22 +1,20 @@
-"""Day-by-day merges of deliveries into stored tables.
-
-The stored table is kept as versions on shared storage, one folder per
-applied delivery, plus a log of applied deliveries. Applying a delivery
-reads the latest version, merges the delivery keyed by household and
-writes the next version; the log entry is written last. A rerun after a stop
-skips logged deliveries, and a delivery interrupted before its log entry is
-simply applied again over the same version folder, so a merge is never
-counted twice. Merges only turn flags on, so applying a delivery twice
-changes nothing.
+"""Merging deliveries into stored tables.
+
+The stored table is kept as numbered versions on shared storage, plus a log of
+the arrival days each version holds, with a count and a fingerprint of their
+rows. A run finds the days that are new or have changed since they were logged,
+whatever their order, merges all of them into the newest version and writes the
+next one; the log entry comes last, so an interrupted run is simply repeated.
+Merges only turn flags on, so applying rows twice changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import FEEDS, KEY
 from ..functions.parsing import utc_date
@@ -24,43 +22,41 @@ from ..operators import exposure
 from ..operators.response import qualifies
 from ..sources.feeds import exposure_households
 
-APPLIED = T.StructType([T.StructField("delivery", T.DateType())])
+APPLIED = "version int, delivery date, n bigint, fingerprint bigint"
 
 
-def _applied(spark: SparkSession, store: str) -> set:
+def _applied(spark: SparkSession, store: str) -> DataFrame:
+    """The log; empty before the first delivery."""
     try:
-        rows = spark.read.schema(APPLIED).parquet(f"{store}/applied").collect()
-    except Exception as exc:  # no delivery applied yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {r["delivery"] for r in rows}
-
-
-def _version(store: str, delivery) -> str:
-    return f"{store}/versions/{delivery.isoformat()}"
+        return spark.read.schema(APPLIED).parquet(f"{store}/applied")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], APPLIED)
 
 
 def apply_deliveries(spark: SparkSession, initial: DataFrame, deliveries: DataFrame,
                      merge: Callable[[DataFrame, DataFrame], DataFrame], store: str) -> DataFrame:
-    """Apply deliveries (rows with a ``delivery`` date) in date order to a stored table.
+    """Merge deliveries (rows with ``received_at``) into the newest version of a stored table.
 
-    Only the list of delivery dates reaches the driver; every merge runs as a
-    Spark job over the stored version and that day's rows.
+    Only the list of changed days reaches the driver.
     """
-    done = _applied(spark, store)
-    dates = sorted(r["delivery"] for r in deliveries.select("delivery").distinct().collect())
-    current_path = None
-    for d in dates:
-        if d in done:
-            current_path = _version(store, d)
-            continue
-        base = spark.read.parquet(current_path) if current_path else initial
-        merged = merge(base, deliveries.where(F.col("delivery") == F.lit(d)).drop("delivery"))
-        merged.write.mode("overwrite").parquet(_version(store, d))
-        spark.createDataFrame([(d,)], APPLIED).write.mode("append").parquet(f"{store}/applied")
-        current_path = _version(store, d)
-    return spark.read.parquet(current_path) if current_path else initial
+    day = utc_date("received_at")
+    days = deliveries.groupBy(day.alias("delivery")).agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*deliveries.columns)).alias("fingerprint"))
+    log = _applied(spark, store)
+    newest = log.agg(F.max("version")).first()[0]
+    changed = sorted(days.join(log, ["delivery", "n", "fingerprint"], "left_anti").collect())
+    base = initial if newest is None else spark.read.parquet(f"{store}/versions/{newest}")
+    if not changed:
+        return base
+    # The range of arrival times reaches the scan; the days within it are picked after it.
+    dates = [r["delivery"] for r in changed]
+    arrived = F.col("received_at").between(F.lit(min(dates)) - F.expr("interval 1 day"), F.lit(max(dates)) + F.expr("interval 2 days"))
+    version = 0 if newest is None else newest + 1
+    merge(base, deliveries.where(arrived & day.isin(dates))).write.mode("overwrite").parquet(f"{store}/versions/{version}")
+    spark.createDataFrame([(version, *r) for r in changed], APPLIED).write.mode("append").parquet(f"{store}/applied")
+    return spark.read.parquet(f"{store}/versions/{version}")
 
 
 def _flag_merge(base: DataFrame, lines: DataFrame) -> DataFrame:
@@ -78,8 +74,7 @@ def exposure_upsert(spark: SparkSession, universe: DataFrame, lines: DataFrame,
     """Exposure flags kept current by merging each arrival day's feed lines."""
     initial = universe.select(*universe.columns, *[F.lit(0).alias(f) for f in FEEDS],
                               F.lit(0).alias("exposed"))
-    deliveries = lines.withColumn("delivery", utc_date("received_at"))
-    return apply_deliveries(spark, initial, deliveries, _flag_merge, store)
+    return apply_deliveries(spark, initial, lines, _flag_merge, store)
 
 
 def _response_merge(base: DataFrame, visits: DataFrame) -> DataFrame:
@@ -92,5 +87,4 @@ def _response_merge(base: DataFrame, visits: DataFrame) -> DataFrame:
 def response_upsert(spark: SparkSession, labelled: DataFrame, visits: DataFrame, store: str) -> DataFrame:
     """Response labels kept current by merging each arrival day's visits."""
     initial = labelled.withColumn("response", F.lit(0))
-    deliveries = visits.withColumn("delivery", utc_date("received_at"))
-    return apply_deliveries(spark, initial, deliveries, _response_merge, store)
+    return apply_deliveries(spark, initial, visits, _response_merge, store)
