@@ -175,7 +175,8 @@ def fit(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> Model:
     picked = np.concatenate([np.arange(rows[k], rows[k + 1]) for k in some])
     few = np.append(0, np.cumsum(np.diff(rows)[some]))
     model.chain = fit_chain(evidence[picked], few, (toxic[picked] & (evidence[picked] > 0)).astype(int))
-    model.curve = fit_curve(expected(marginals(evidence, rows, model.chain)[0], rows), label)
+    parts = [rows[k:k + 501] for k in range(0, len(label), 500)]  # few documents at a time need little memory
+    model.curve = fit_curve(np.concatenate([expected(marginals(evidence[r[0]:r[-1]], r - r[0], model.chain)[0], r - r[0]) for r in parts]), label)
     return model
 
 
