@@ -183,7 +183,7 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     signed = stored(signature_table(docs))
     sketches = signed.select("row", "sketch")
     members = signed.select("row", F.posexplode("bands").alias("nth", "group"))
-    links, classes, turn = None, None, 0
+    links, turn = None, 0
     while True:
         sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
         members = stored(members.join(sizes, "group"))
@@ -198,19 +198,16 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         judged = stored(exact_where_close(judged, signed, docs, least))
         more = judged.where(F.col("similarity") >= least).select(F.least("leader", "row").alias("a"), F.greatest("leader", "row").alias("b"))
         links = more if links is None else links.unionByName(more)
-        classes = components(links)
-        # those unlike their leader go on, unless all of their group are linked by now
+        # those unlike their leader go on
         unlike = members.join(judged.where(F.col("similarity") < least).select("row", "leader"), ["row", "leader"], "left_semi")
-        rooted = unlike.join(classes.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
-        several = rooted.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("group")
         other_bands = [F.get("bands", (F.col("nth") + step) % BANDS) for step in ((1, 7, 13) if turn == 0 else (turn * 3 + 1,))]
-        members = (unlike.join(several, "group", "left_semi").join(signed.select("row", "bands"), "row")
+        members = (unlike.join(signed.select("row", "bands"), "row")
                    .select("row", "nth", F.explode(F.array(*[F.xxhash64("group", band) for band in other_bands])).alias("group")))
         turn += 1
 
     everyone = signed.select("row", "doc_id", "fingerprint")
-    if classes is not None:
-        everyone = everyone.join(classes.withColumnRenamed("node", "row"), "row", "left")
+    if links is not None:
+        everyone = everyone.join(components(links).withColumnRenamed("node", "row"), "row", "left")
     else:
         everyone = everyone.withColumn("root", F.col("row"))
     everyone = everyone.withColumn("root", F.coalesce("root", "row"))
