@@ -134,22 +134,21 @@ def _overlap(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
-def exact_where_close(judged: DataFrame, signed: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """Replace estimates near the threshold by the similarity of the texts themselves."""
+def exact_where_close(judged: DataFrame, texts: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """Replace estimates near the threshold by the similarity of the texts themselves.
+
+    `texts` names one document (doc_id) for each fingerprint.
+    """
     close = F.abs(F.col("similarity") - least) < DOUBT
-    prints = signed.select("row", "doc_id", "fingerprint")
-    sides = (judged.where(close).select("row", "leader").join(prints.select("row", F.col("fingerprint").alias("one")), "row")
-             .join(prints.select(F.col("row").alias("leader"), F.col("fingerprint").alias("two")), "leader"))
-    sides = stored(sides)
-    wanted = sides.select(F.explode(F.array("one", "two")).alias("fingerprint")).distinct()
-    one_each = stored(prints.join(wanted, "fingerprint").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    picked = rows_of(docs.select("doc_id", "text"), one_each)
-    texts = stored(picked.select(text_fingerprint(picked).alias("fingerprint"), "text"))
-    pairs = sides.select("one", "two").distinct()
-    exact = (pairs.join(texts.toDF("one", "text_one"), "one").join(texts.toDF("two", "text_two"), "two")
-             .select("one", "two", F.pandas_udf(_overlap, "double")("text_one", "text_two").alias("exact")))
-    known = sides.join(exact, ["one", "two"]).select("row", "leader", "exact")
-    return judged.join(known, ["row", "leader"], "left").select("row", "leader", F.coalesce("exact", "similarity").alias("similarity"))
+    doubtful = judged.where(close)
+    if doubtful.isEmpty():
+        return judged
+    wanted = doubtful.select(F.explode(F.array("fingerprint", "leader")).alias("fingerprint")).distinct()
+    picked = rows_of(docs.select("doc_id", "text"), texts.select("fingerprint", "doc_id").join(wanted, "fingerprint"))
+    whole = stored(picked.select(text_fingerprint(picked).alias("fingerprint"), F.col("text").cast("string").alias("one")))
+    settled = (doubtful.join(whole, "fingerprint").join(whole.toDF("leader", "two"), "leader")
+               .withColumn("similarity", F.pandas_udf(_overlap, "double")("one", "two")))
+    return stored(judged.where(~close).unionByName(settled.select(*judged.columns)))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -181,38 +180,39 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     class. Null ids count as larger than any other. An empty table gives no rows.
     """
     signed = stored(signature_table(docs))
-    sketches = signed.select("row", "sketch")
-    members = signed.select("row", F.posexplode("bands").alias("nth", "group"))
+    texts = stored(signed.drop("row").dropDuplicates(["fingerprint"]))  # equal texts are compared as one
+    sketches = texts.select(F.col("fingerprint").alias("leader"), F.col("sketch").alias("other"))
+    members = texts.select("fingerprint", F.posexplode("bands").alias("nth", "group"))
     links, turn = None, 0
     while True:
         sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        members = stored(members.join(sizes, "group"))
+        # a text has a few dozen seats at most
+        seated = members.join(sizes, "group").groupBy("fingerprint").agg(F.sum("n").alias("shared"), F.collect_list(F.struct("nth", "group")).alias("seats"))
+        members = stored(seated.select("fingerprint", "shared", F.inline("seats")))
         if members.isEmpty():
             break
-        shared = members.groupBy("row").agg(F.sum("n").alias("shared"))
-        leaders = members.join(shared, "row").groupBy("group").agg(F.max(F.struct("shared", "row"))["row"].alias("leader"))
-        members = stored(members.join(leaders, "group").where("row != leader").drop("n"))
-        pairs = (members.select("row", "leader").distinct().join(sketches, "row")
-                 .join(sketches.select(F.col("row").alias("leader"), F.col("sketch").alias("other")), "leader"))
-        judged = stored(pairs.select("row", "leader", similarity("sketch", "other").alias("similarity")))
-        judged = stored(exact_where_close(judged, signed, docs, least))
-        more = judged.where(F.col("similarity") >= least).select(F.least("leader", "row").alias("a"), F.greatest("leader", "row").alias("b"))
+        leaders = members.groupBy("group").agg(F.max(F.struct("shared", "fingerprint"))["fingerprint"].alias("leader"))
+        pairs = (members.join(leaders, "group").where("fingerprint != leader")
+                 .groupBy("fingerprint", "leader").agg(F.collect_list(F.struct("nth", "group")).alias("seats")))
+        judged = stored(pairs.join(texts.select("fingerprint", "sketch", "bands"), "fingerprint").join(sketches, "leader")
+                        .select("fingerprint", "leader", "seats", "bands", similarity("sketch", "other").alias("similarity")))
+        judged = exact_where_close(judged, texts, docs, least)
+        more = judged.where(F.col("similarity") >= least).select(F.least("leader", "fingerprint").alias("a"), F.greatest("leader", "fingerprint").alias("b"))
         links = more if links is None else links.unionByName(more)
         # those unlike their leader go on
-        unlike = members.join(judged.where(F.col("similarity") < least).select("row", "leader"), ["row", "leader"], "left_semi")
+        unlike = judged.where(F.col("similarity") < least).select("fingerprint", "bands", F.inline("seats"))
         other_bands = [F.get("bands", (F.col("nth") + step) % BANDS) for step in ((1, 7, 13) if turn == 0 else (turn * 3 + 1,))]
-        members = (unlike.join(signed.select("row", "bands"), "row")
-                   .select("row", "nth", F.explode(F.array(*[F.xxhash64("group", band) for band in other_bands])).alias("group")))
+        members = unlike.select("fingerprint", "nth", F.explode(F.array(*[F.xxhash64("group", band) for band in other_bands])).alias("group"))
         turn += 1
 
     everyone = signed.select("row", "doc_id", "fingerprint")
     if links is not None:
-        everyone = everyone.join(components(links).withColumnRenamed("node", "row"), "row", "left")
+        everyone = everyone.join(components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     else:
-        everyone = everyone.withColumn("root", F.col("row"))
-    everyone = everyone.withColumn("root", F.coalesce("root", "row"))
-    groups = everyone.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    with_words = everyone.join(groups, "root").select("doc_id", "class_id", "class_size", (F.col("row") == F.col("root")).alias("chosen"), "fingerprint")
+        everyone = everyone.withColumn("root", F.col("fingerprint"))
+    everyone = everyone.withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = everyone.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"), F.min("row").alias("first"))
+    with_words = everyone.join(groups, "root").select("doc_id", "class_id", "class_size", (F.col("row") == F.col("first")).alias("chosen"), "fingerprint")
     empty = docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
     return with_words.unionByName(empty.select(F.col("doc_id").cast("bigint"), F.col("doc_id").cast("bigint").alias("class_id"), F.lit(1).cast("bigint").alias("class_size"), F.lit(True).alias("chosen"), text_fingerprint(docs).alias("fingerprint")))
 
