@@ -82,14 +82,15 @@ def fit_encoder(rows: DataFrame, attributes: Sequence[str] = ATTRIBUTES,
     """Fit index, one-hot and assembler stages on all model rows.
 
     One multi-column StringIndexer counts every attribute's levels in a
-    single pass. Unseen levels met later get an extra slot per attribute
-    (``handleInvalid='keep'``), so new data can still be scored. The stages
-    read the ``<name>_text`` columns added by :func:`with_text`.
+    single pass. The vector has one slot per level, as :func:`feature_layout`
+    states: the indexer keeps an index for unseen levels after all others, and
+    ``dropLast`` leaves that one without a slot, so a new level sets none and
+    the row can still be scored. The stages read the ``<name>_text`` columns added by :func:`with_text`.
     """
     text = with_text(rows.select(*attributes), attributes)
     indexer = StringIndexer(inputCols=text_names(attributes), outputCols=index_names(attributes),
                             stringOrderType="frequencyDesc", handleInvalid="keep").fit(text)
     encoder = OneHotEncoder(inputCols=index_names(attributes), outputCols=onehot_names(attributes),
-                            dropLast=False, handleInvalid="keep").fit(indexer.transform(text))
+                            dropLast=True).fit(indexer.transform(text))
     assembler = VectorAssembler(inputCols=onehot_names(attributes), outputCol=features)
     return PipelineModel(stages=[indexer, encoder, assembler])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,7 +14,7 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     are one small aggregate; nothing per row is collected.
     """
     counts = df.groupBy(F.col(label).cast("int").alias("label")).agg(F.count(F.lit(1)).alias("rows"))
-    n_max = counts.select(F.max("rows")).scalar()
+    n_max = F.max("rows").over(Window.partitionBy())  # over the two class rows
     weight = F.when(F.col("rows") == n_max, F.lit(1.0)).otherwise(n_max / F.col("rows"))
     return counts.select("label", "rows", weight.alias("weight"),
                          (F.col("rows") * weight).alias("weighted_rows"))

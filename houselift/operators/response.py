@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import ATTRIBUTES, FEEDS, KEY, NUMERIC_ATTRIBUTES
 from ..functions.hashing import assign_split
 from ..functions.parsing import hours_between, in_closed_range, int_from_text, utc_date, week_start_monday
+from ..session import materialize
 
 MIN_MINUTES = 30.0
 MAX_MINUTES = 240.0
@@ -102,7 +103,7 @@ def top_households(visits: DataFrame, k: int = 10) -> DataFrame:
     Ordering and limit run as a per-partition top-k merged on the driver
     (TakeOrderedAndProject), so only k rows per partition move.
     """
-    per = qualifying_per_household(visits)
+    per = materialize(qualifying_per_household(visits))
     total = per.select(F.sum("qualifying_visits")).scalar()
     top = per.orderBy(F.desc("qualifying_visits"), F.asc(KEY)).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(

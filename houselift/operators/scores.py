@@ -246,3 +246,25 @@ def nearest_controls(exposed: DataFrame, controls: DataFrame, score: str = "p1",
         .where(F.col("distance") <= F.lit(caliper))
     return (exposed.join(matched, exposed[score] == matched["s"])
             .drop("s"))
+
+
+def matched_sets(pairs: DataFrame, responders: DataFrame, control: str) -> DataFrame:
+    """One row per control: its pairs, the exposed responders among them, and its own response.
+
+    ``pairs`` has the exposed side's 0/1 ``response``. Pairs are counted per control
+    before the control's response is looked up, so a control of many pairs is one row by then.
+    """
+    answered = responders.select(F.col(KEY).alias(control), F.lit(1).alias("_r")).distinct()
+    return (pairs.groupBy(control).agg(F.count(F.lit(1)).alias("pairs"),
+                                       F.sum("response").cast("bigint").alias("exposed_responders"))
+            .join(answered, control, "left")
+            .select(control, "pairs", "exposed_responders",
+                    F.coalesce("_r", F.lit(0)).cast("bigint").alias("control_response")))
+
+
+def matched_rates(sets: DataFrame) -> DataFrame:
+    """One row: pairs and the response rates of both sides; the rates are NULL without pairs."""
+    pairs = F.sum("pairs")
+    return sets.agg(F.coalesce(pairs, F.lit(0)).alias("pairs"),
+                    (F.sum("exposed_responders") / pairs).alias("exposed_rate"),
+                    (F.sum(F.col("pairs") * F.col("control_response")) / pairs).alias("control_rate"))

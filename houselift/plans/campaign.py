@@ -3,7 +3,7 @@
 Stages: household universe -> exposure flags -> response labels -> propensity
 of exposure on any channel (categorical logistic regression) -> nearest-score
 matching of exposed to unexposed households within a caliper -> matched lift
-and a bootstrap percentile interval. Intermediate tables are stored, so each
+and a bootstrap percentile interval that draws controls with all their pairs. Intermediate tables are stored, so each
 stage can be inspected and reused.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import ATTRIBUTES, KEY
 from ..operators import features, propensity, scores
-from ..operators.lift import bootstrap_iterations
+from ..operators.lift import resampled_lift
 from ..operators.response import naive_lift, responders
 from ..session import materialize
 from ..sources import sinks
@@ -36,23 +36,17 @@ def campaign_measurement(spark: SparkSession, data_dir: str, caliper: float = CA
     exposed = scored.where(F.col("exposed") == 1).select(KEY, *ATTRIBUTES, "probability_1", "response")
     controls = scored.where(F.col("exposed") == 0).select(KEY, "probability_1")
     pairs = scores.nearest_controls(exposed, controls, "probability_1", caliper)
-    resp = responders(inputs.visits(spark, data_dir)).withColumn("_r", F.lit(1))
-    matched = sinks.write_table(
-        pairs.join(resp.withColumnRenamed(KEY, "control_id"), "control_id", "left")
-        .select(KEY, "probability_1", "control_id", "control_score", "distance", "response",
-                F.coalesce("_r", F.lit(0)).alias("control_response")), "campaign_pairs")
-    # Matched sample as two groups: exposed side and control side (a control once per pair).
-    sample = (matched.select(F.lit(1).alias("exposed"), F.col("response"))
-              .unionByName(matched.select(F.lit(0).alias("exposed"),
-                                          F.col("control_response").alias("response"))))
-    its = bootstrap_iterations(sample, iterations, seed)
+    matched = sinks.write_table(pairs.select(KEY, "probability_1", "control_id", "control_score", "distance",
+                                             "response"), "campaign_pairs")
+    sets = materialize(scores.matched_sets(matched, responders(inputs.visits(spark, data_dir)), "control_id"))
+    its = resampled_lift(sets, iterations, seed)
     interval = its.agg(F.percentile("lift", [0.025, 0.975]).alias("_ci"))
     naive = naive_lift(labelled).select(F.col("lift").alias("naive_lift"), "exposed_rows",
                                         "unexposed_rows")
-    m = naive_lift(sample).select(F.col("exposed_rows").alias("pairs"),
-                                  F.col("exposed_rate").alias("matched_exposed_rate"),
-                                  F.col("unexposed_rate").alias("matched_control_rate"),
-                                  F.col("lift").alias("matched_lift"))
+    exposed_rate, control_rate = F.col("exposed_rate"), F.col("control_rate")
+    m = scores.matched_rates(sets).select(
+        "pairs", exposed_rate.alias("matched_exposed_rate"), control_rate.alias("matched_control_rate"),
+        F.when(control_rate != 0, (exposed_rate - control_rate) / control_rate).alias("matched_lift"))
     counts = labelled.agg(F.count(F.lit(1)).alias("universe_rows"),
                           F.sum("response").cast("bigint").alias("responding_rows"))
     ci = interval.select("_ci").scalar()

@@ -98,14 +98,10 @@ def matched_lift(spark: SparkSession, data_dir: str, caliper: float = CALIPER) -
     kept = _kept(spark, data_dir)
     pairs = _pairs(kept, caliper)
     r = _responders(spark, data_dir).withColumn("_r", F.lit(1))
-    with_resp = (pairs
-                 .join(r.withColumnRenamed(KEY, "exposed_household_id")
-                       .withColumnRenamed("_r", "_re"), "exposed_household_id", "left")
-                 .join(r.withColumnRenamed(KEY, "control_household_id")
-                       .withColumnRenamed("_r", "_rc"), "control_household_id", "left"))
-    one = with_resp.agg(F.count(F.lit(1)).alias("pairs"),
-                        F.avg(F.coalesce("_re", F.lit(0))).alias("exposed_rate"),
-                        F.avg(F.coalesce("_rc", F.lit(0))).alias("control_rate"))
+    answered = pairs.join(r.withColumnRenamed(KEY, "exposed_household_id"), "exposed_household_id", "left") \
+        .withColumn("response", F.coalesce("_r", F.lit(0)))
+    sets = scores.matched_sets(answered, r.select(KEY), "control_household_id")
+    one = scores.matched_rates(sets)
     exposed_rows = kept.where(F.col("exposurestatus") == 1).select(F.count(F.lit(1))).scalar()
     lift = F.when((F.col("control_rate") != 0) & (F.col("pairs") > 0),
                   (F.col("exposed_rate") - F.col("control_rate")) / F.col("control_rate"))

@@ -7,12 +7,14 @@ the joins, distinct sets, lift statistics, splits, casts and encoders.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .. import ATTRIBUTES, FEEDS, KEY
+from .. import ATTRIBUTES, FEEDS, KEY, NUMERIC_ATTRIBUTES
 from ..operators import exposure, features, propensity, response, scores
 from ..operators import universe as uni
 from ..session import output_path
@@ -21,7 +23,6 @@ from ..sources.tables import read_table, register_views
 from . import inputs
 from .models import propensity_run
 
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,19 +128,15 @@ def match_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.label_response(ids, inputs.visits(spark, data_dir))
 
 
-def broadcast_flag_join(spark: SparkSession, data_dir: str,
-                        row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_flag_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Universe with one flag per feed by chained left joins to each feed's key set.
 
-    Each key set is broadcast only when its counted size is under
-    ``row_limit``; larger sets join by shuffle. Rows stay one per universe row.
+    Adaptive execution broadcasts the key sets that turn out small. Rows stay one per universe row.
     """
     out = inputs.universe(spark, data_dir)
     hh = feeds.exposure_households(inputs.exposure_lines(spark, data_dir))
     for f in FEEDS:
-        keys = hh.where(F.col("feed") == f).select(KEY).distinct().withColumn(f, F.lit(1))
-        side = F.broadcast(keys) if keys.count() <= row_limit else keys
-        out = out.join(side, KEY, "left")
+        out = out.join(hh.where(F.col("feed") == f).select(KEY).distinct().withColumn(f, F.lit(1)), KEY, "left")
     out = out.fillna(0, subset=FEEDS)
     return out.withColumn("exposed", exposure.exposure_status())
 
@@ -150,9 +147,14 @@ def response_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score-feed probabilities put back beside the universe attributes (inner join)."""
+    """Score-feed probabilities put back beside the universe attributes (inner join).
+
+    A household can have several rows that differ in their attributes; each gets
+    the score computed from its own. Rows with an unreadable number get none.
+    """
     kept = scores.kept_rows(feeds.scan_scores(inputs.score_lines(spark, data_dir)))
-    return inputs.universe(spark, data_dir).join(kept.select(KEY, "p1").distinct(), KEY)
+    own = [KEY, *NUMERIC_ATTRIBUTES]
+    return response.type_attributes(inputs.universe(spark, data_dir)).join(kept.select(*own, "p1").distinct(), own)
 
 
 def _row_id() -> F.Column:
@@ -239,29 +241,23 @@ def split_and_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.lift_checked(inputs.lift_lines(spark, data_dir)).drop("line")
 
 
-def _encoded(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    rows = features.model_rows(inputs.flagged(spark, data_dir), "web_only")
-    enc = features.fit_encoder(rows)
-    out = enc.transform(features.with_text(rows))
-    if column == "features":
-        idx = vector_to_array(F.col("features"))
-        return out.select(KEY, *ATTRIBUTES, F.posexplode(idx).alias("position", "value")) \
-            .where(F.col("value") != 0).select(KEY, *ATTRIBUTES, "position")
-    parts = [F.struct(F.lit(a).alias("attribute"),
-                      F.array_position(vector_to_array(F.col(f"{a}_vec")), F.lit(1.0)).cast("int")
-                      .alias("slot")) for a in ATTRIBUTES]
-    return out.select(KEY, *ATTRIBUTES, F.inline(F.array(*parts))) \
-        .withColumn("slot", F.col("slot") - 1)
-
-
 def one_hot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model row and attribute, the slot set in that attribute's one-hot block."""
-    return _encoded(spark, data_dir, "onehot")
+    rows = features.model_rows(inputs.flagged(spark, data_dir), "web_only")
+    indexed = features.fit_encoder(rows).stages[0].transform(features.with_text(rows))
+    parts = [F.struct(F.lit(a).alias("attribute"), F.col(i).cast("int").alias("slot"))
+             for a, i in zip(ATTRIBUTES, features.index_names(ATTRIBUTES))]
+    return indexed.select(KEY, *ATTRIBUTES, F.inline(F.array(*parts)))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model row, the positions set in the assembled feature vector."""
-    return _encoded(spark, data_dir, "features")
+    rows = features.model_rows(inputs.flagged(spark, data_dir), "web_only")
+    indexer = features.fit_encoder(rows).stages[0]
+    starts = [0, *accumulate(len(levels) for levels in indexer.labelsArray)]
+    places = [(F.col(i) + start).cast("int") for i, start in zip(features.index_names(ATTRIBUTES), starts)]
+    return indexer.transform(features.with_text(rows)).select(
+        KEY, *ATTRIBUTES, F.explode(F.array(*places)).alias("position"))
 
 
 def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import ATTRIBUTES, FEEDS, KEY
@@ -76,7 +76,7 @@ def response_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Response rate and lift against the unexposed, per channel combination."""
     rates = response.rates_by(inputs.labelled(spark, data_dir), FEEDS)
     zero = F.col("tv_only") + F.col("web_only") + F.col("tv_and_web") == 0
-    r0 = rates.where(zero).select(F.max("response_rate")).scalar()
+    r0 = F.max(F.when(zero, F.col("response_rate"))).over(Window.partitionBy())  # over at most eight rows
     lift = (F.when(zero, F.lit(0.0))
             .when(r0 != 0, (F.col("response_rate") - r0) / r0))
     return rates.select(*FEEDS, "rows", "responders", "response_rate",
@@ -114,8 +114,9 @@ def post_exposure_response(spark: SparkSession, data_dir: str) -> DataFrame:
     per = (rows.groupBy("exposed").agg(F.count(F.lit(1)).alias("rows"),
                                        F.sum(post).cast("bigint").alias("responders"))
            .withColumn("response_rate", F.col("responders") / F.col("rows")))
-    e = per.select(F.max(F.when(F.col("exposed") == 1, F.col("response_rate")))).scalar()
-    u = per.select(F.max(F.when(F.col("exposed") == 0, F.col("response_rate")))).scalar()
+    both = Window.partitionBy()  # over the two result rows
+    e = F.max(F.when(F.col("exposed") == 1, F.col("response_rate"))).over(both)
+    u = F.max(F.when(F.col("exposed") == 0, F.col("response_rate"))).over(both)
     lift = F.when(u != 0, (e - u) / u)
     return per.select("exposed", "rows", "responders", "response_rate", lift.alias("lift"))
 

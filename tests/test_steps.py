@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
-from houselift.plans import audience, steps
+from pyspark.sql import functions as F
+
+from houselift import ATTRIBUTES, KEY
+from houselift.operators import features, lift, scores
+from houselift.plans import audience, models, steps
 
 from .conftest import data_root
 
@@ -18,9 +22,6 @@ def test_chained_flag_joins_equal_single_join(spark):
     d = os.path.join(data_root(), "sf0.01")
     single = audience.exposure_flags(spark, d)
     assert _rows(steps.broadcast_flag_join(spark, d), single.columns) == _rows(single, single.columns)
-    # Forcing shuffle joins (no side under the limit) gives the same rows.
-    shuffled = steps.broadcast_flag_join(spark, d, row_limit=0)
-    assert _rows(shuffled, single.columns) == _rows(single, single.columns)
 
 
 def test_delimited_files_scan_like_the_line_table(spark):
@@ -39,3 +40,45 @@ def test_logistic_score_identities(spark):
         assert abs(r["probability_1"] - p) <= 1e-12
         assert abs(r["probability_0"] + r["probability_1"] - 1) <= 1e-12
         assert r["prediction"] == (1 if r["probability_1"] > 0.5 else 0)
+
+
+def test_feature_vector_has_the_stated_layout(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    layout = models.feature_layout(spark, d).collect()
+    position = {(r["attribute"], r["level"]): r["position"] for r in layout}
+    rows = models._model_rows(spark, d, "web_only")
+    seen = features.fit_encoder(rows).transform(features.with_text(rows)).collect()
+    for r in seen:
+        want = sorted(position[a, str(r[a])] for a in ATTRIBUTES)
+        assert r["features"].size == layout[0]["width"] and sorted(r["features"].indices.tolist()) == want
+    spread = sorted((r[KEY], position[a, str(r[a])]) for r in seen for a in ATTRIBUTES)
+    assert spread == sorted((r[KEY], r["position"]) for r in steps.assemble_features(spark, d).collect())
+    first = {a: min(p for (b, _), p in position.items() if b == a) for a in ATTRIBUTES}
+    assert spread == sorted((r[KEY], first[r["attribute"]] + r["slot"]) for r in steps.one_hot_columns(spark, d).collect())
+
+
+def test_each_row_gets_its_own_score(spark, tmp_path):
+    # Made-up rows: household A has two rows that differ in income, each with a score of its own.
+    columns = [KEY, *ATTRIBUTES]
+    spark.createDataFrame([("A", "1", "2", "1", "1", "O", "SFDU"), ("A", "3", "2", "1", "1", "O", "SFDU"),
+                           ("B", "1", "1", "1", "0", "R", "MFDU")], columns).write.parquet(f"{tmp_path}/universe_a.parquet")
+    spark.read.parquet(f"{tmp_path}/universe_a.parquet").limit(0).write.parquet(f"{tmp_path}/universe_b.parquet")
+    lines = ["A|1|2|1|1|0|0|0|0|0|0.9|0.1", "A|3|2|1|1|0|0|0|0|0|0.7|0.3"]
+    spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, line string") \
+        .write.parquet(f"{tmp_path}/score_lines.parquet")
+    got = steps.score_inner_join(spark, str(tmp_path)).select(KEY, "estimated_hh_income", "p1").collect()
+    assert sorted(map(tuple, got)) == [("A", 1, 0.1), ("A", 3, 0.3)]
+
+
+def test_shared_controls_widen_the_interval(spark):
+    def width(pairs_per_control):
+        pairs = spark.range(4000).select(F.floor(F.col("id") / pairs_per_control).cast("string").alias("control"),
+                                         (F.col("id") % 2).alias("response"))
+        controls = pairs.select(F.col("control").alias(KEY)).distinct().where(F.col(KEY).cast("int") % 4 == 0)
+        sets = scores.matched_sets(pairs, controls, "control")
+        rates = scores.matched_rates(sets).first()
+        assert (rates["pairs"], rates["exposed_rate"], rates["control_rate"]) == (4000, 0.5, 0.25)
+        lo, hi = lift.resampled_lift(sets, 500).agg(F.percentile("lift", [0.025, 0.975])).first()[0]
+        assert lo < 1 < hi
+        return hi - lo
+    assert width(50) > 3 * width(1)
