@@ -35,8 +35,11 @@ def _model_rows(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
 def propensity_run(spark: SparkSession, data_dir: str, label: str = "web_only",
                    seed: int = SEED) -> PropensityRun:
     """Fit the categorical logistic model on a seeded ~80% of model rows and score all."""
-    rows = materialize(_model_rows(spark, data_dir, label)
-                       .withColumn("in_training", propensity.training_flag(seed)))
+    return fit_propensity_run(_model_rows(spark, data_dir, label), label, seed)
+
+
+def fit_propensity_run(rows: DataFrame, label: str, seed: int = SEED) -> PropensityRun:
+    rows = materialize(rows.withColumn("in_training", propensity.training_flag(seed)))
     fit = propensity.fit_propensity(rows, label, train=rows.where(F.col("in_training") == 1))
     scored = materialize(propensity.score(fit, rows))
     return PropensityRun(scored, fit.model, label)
@@ -103,6 +106,10 @@ class SurrogateRun:
 def surrogate_run(spark: SparkSession, data_dir: str, num_trees: int = forest.NUM_TREES,
                   seed: int = SEED) -> tuple[PropensityRun, SurrogateRun]:
     prop = propensity_run(spark, data_dir, "web_only", seed)
+    return prop, fit_surrogate_run(prop, num_trees, seed)
+
+
+def fit_surrogate_run(prop: PropensityRun, num_trees: int = forest.NUM_TREES, seed: int = SEED) -> SurrogateRun:
     names, weights = FOREST_SPLITS
     rows = prop.rows.select(KEY, *ATTRIBUTES, "probability_1").withColumn(
         "split", assign_split(seed + 1, [KEY, *ATTRIBUTES], weights, names))
@@ -110,15 +117,7 @@ def surrogate_run(spark: SparkSession, data_dir: str, num_trees: int = forest.NU
     model = forest.fit_surrogate(rows.where(F.col("split") == "train"), "probability_1",
                                  NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES, num_trees=num_trees, seed=seed)
     scored = materialize(forest.predict(model, rows))
-    return prop, SurrogateRun(scored, model)
-
-
-def _importance_frame(spark: SparkSession, model: PipelineModel, names: list[str]) -> DataFrame:
-    schema = T.StructType([T.StructField("variable", T.StringType()),
-                           T.StructField("relative_importance", T.DoubleType()),
-                           T.StructField("scaled_importance", T.DoubleType()),
-                           T.StructField("percentage", T.DoubleType())])
-    return spark.createDataFrame(forest.importances(model, names), schema)
+    return SurrogateRun(scored, model)
 
 
 def surrogate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +126,7 @@ def surrogate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     run.model.write().overwrite().save(output_path(spark, "models", "surrogate_forest"))
     test = run.rows.where(F.col("split") == "test")
     sinks.write_table(forest.regression_metrics(test, "ps", "probability_1"), "surrogate_metrics")
-    sinks.write_table(_importance_frame(spark, run.model, ATTRIBUTES), "surrogate_importance")
+    sinks.write_table(forest.importances(run.model, ATTRIBUTES), "surrogate_importance")
     return sinks.write_table(run.rows.select(KEY, *ATTRIBUTES, "split", "ps"), "surrogate_scores")
 
 
@@ -140,7 +139,7 @@ def forest_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contribution of each attribute to the surrogate forest."""
     _, run = surrogate_run(spark, data_dir)
-    return _importance_frame(spark, run.model, ATTRIBUTES)
+    return forest.importances(run.model, ATTRIBUTES)
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +165,24 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
                          "ps_fitted", "ps_loaded")
 
 
+def score_new_households(spark: SparkSession, data_dir: str, num_trees: int = forest.NUM_TREES) -> DataFrame:
+    """Propensity scores of households that the fitted models have never seen.
+
+    Households of the first source are known: both models are fitted on their
+    rows, and the forest is saved. A new session loads it and scores the rows of
+    the households that only the second source has. Unseen attribute values are
+    scored as the rarest level.
+    """
+    known = inputs.sources(spark, data_dir)["universe_a"].select(KEY).distinct()
+    prop = fit_propensity_run(_model_rows(spark, data_dir, "web_only").join(known, KEY, "left_semi"), "web_only")
+    path = output_path(spark, "models", "known_households_forest")
+    fit_surrogate_run(prop, num_trees).model.write().overwrite().save(path)
+    new = type_attributes(inputs.universe(spark, data_dir).select(KEY, *ATTRIBUTES)).join(known, KEY, "left_anti")
+    sinks.write_table(new.dropna().distinct(), "new_households")
+    scored = forest.predict(PipelineModel.load(path), spark.newSession().table("new_households"))
+    return sinks.write_table(scored, "new_household_scores")
+
+
 def score_feed_surrogate(spark: SparkSession, data_dir: str, num_trees: int = forest.NUM_TREES,
                          seed: int = SEED) -> DataFrame:
     """Surrogate forest of p1 on the four numeric attributes of complete score-feed rows."""
@@ -179,7 +196,7 @@ def score_feed_surrogate(spark: SparkSession, data_dir: str, num_trees: int = fo
     scored = materialize(forest.predict(model, rows))
     sinks.write_table(forest.regression_metrics(scored.where(F.col("split") == "test"), "ps", "p1"),
                       "score_feed_surrogate_metrics")
-    sinks.write_table(_importance_frame(spark, model, NUMERIC_ATTRIBUTES),
+    sinks.write_table(forest.importances(model, NUMERIC_ATTRIBUTES),
                       "score_feed_surrogate_importance")
     return scored.select(KEY, *NUMERIC_ATTRIBUTES, "p1", "split", "ps")
 

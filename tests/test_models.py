@@ -6,10 +6,13 @@ import math
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from houselift import ATTRIBUTES
-from houselift.operators import features, lift, propensity
+from houselift.operators import features, forest, lift, propensity
 from houselift.plans import models, visits
 
 from .conftest import data_root
@@ -82,12 +85,30 @@ def test_surrogate_forest_laws(spark):
     test = pdf[pdf.split == "test"]
     rmse = math.sqrt(((test.ps - test.probability_1) ** 2).mean())
     assert rmse < test.probability_1.std(ddof=0)
-    imp = models._importance_frame(spark, run.model, ATTRIBUTES).toPandas()
+    imp = forest.importances(run.model, ATTRIBUTES).toPandas()
     assert imp.percentage.sum() == pytest.approx(1.0, abs=1e-9)
     assert imp.scaled_importance.max() == pytest.approx(1.0)
     assert (imp.relative_importance >= 0).all()
 
 
+def test_importance_is_the_total_reduction_of_squared_error(spark):
+    # y depends on a alone: 4 rows of 0 and 12 rows of 1. A split at a removes the whole squared error, 16 * 3/16.
+    rows = spark.createDataFrame([(Vectors.dense(float(i >= 4), 5.0), float(i >= 4)) for i in range(16)], ["features", "label"])
+    whole = RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="all")
+    model = PipelineModel(stages=[whole.fit(rows)])
+    got = {r["variable"]: r for r in forest.importances(model, ["a", "b"]).collect()}
+    assert got["a"]["relative_importance"] == pytest.approx(3.0) and got["b"]["relative_importance"] == 0
+    assert (got["a"]["scaled_importance"], got["a"]["percentage"], got["b"]["percentage"]) == (1, 1, 0)
+
+
+def test_new_households_are_scored(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    got = models.score_new_households(spark, d, num_trees=5).toPandas()
+    a, b = (set(spark.read.parquet(f"{d}/universe_{x}.parquet").toPandas().household_id) for x in "ab")
+    assert len(got) and set(got.household_id) <= b - a
+    assert got.ps.between(0, 1).all() and got.groupby(ATTRIBUTES).ps.nunique().max() == 1
+
+
 def test_bootstrap_lift_statistics(spark):
     d = os.path.join(data_root(), "sf0.01")
     labelled = visits.inputs.labelled(spark, d)
