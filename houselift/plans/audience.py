@@ -33,6 +33,15 @@ def exposure_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def exposure_from_folders(universe: DataFrame, folders: dict[str, str]) -> DataFrame:
+    """Exposure flags from delivered text folders (feed name to path), stored as a table and as CSV."""
+    spark = universe.sparkSession
+    flags = exposure.flag_exposure(universe, feeds.read_feed_folders(spark, folders))
+    stored = sinks.write_table(flags, "exposure_from_folders")
+    sinks.write_csv(stored, output_path(spark, "exports", "exposure_from_folders_csv"))
+    return stored
+
+
 def audience_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct households and well-formed lines per exposure feed."""
     return exposure.audience_counts(inputs.exposure_lines(spark, data_dir))

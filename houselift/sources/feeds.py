@@ -13,6 +13,8 @@ delivery columns) and raw text folders read with :func:`read_text_lines`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +65,17 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             .select(F.input_file_name().alias("file_name"), F.col("value").alias("line")))
 
 
+def read_feed_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
+    """``feed`` and ``line`` of the delivered folders, one per feed.
+
+    Only files whose names begin with 'part' are read. A folder that is missing
+    or has no such file is an error, so that a failed delivery isn't taken for an empty one.
+    """
+    parts = [read_text_lines(spark, f"{folder.rstrip('/')}/part*").select(F.lit(feed).alias("feed"), "line")
+             for feed, folder in folders.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def line_shape(line: str = "line", expected: int = 4) -> F.Column:
     """'ok', 'blank', 'too_few_fields' or 'too_many_fields'."""
     n = field_count(line)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from houselift import ATTRIBUTES, KEY
+from houselift import ATTRIBUTES, FEEDS, KEY
 from houselift.operators import features, lift, scores
 from houselift.plans import audience, models, steps
 
@@ -82,3 +84,20 @@ def test_shared_controls_widen_the_interval(spark):
         assert lo < 1 < hi
         return hi - lo
     assert width(50) > 3 * width(1)
+
+
+def test_flags_from_delivered_folders(spark, tmp_path):
+    # Made-up deliveries: one folder with two part files and a file to ignore, two with an empty part file.
+    columns = [KEY, *ATTRIBUTES]
+    universe = spark.createDataFrame([(h, "1", "2", "1", "1", "O", "SFDU") for h in "ABC"], columns)
+    folders = {feed: str(tmp_path / feed) for feed in FEEDS}
+    for feed in FEEDS:
+        (tmp_path / feed).mkdir()
+        (tmp_path / feed / "part-0").write_text("")
+    (tmp_path / FEEDS[0] / "part-1").write_text("A|M|2026-03-02 00:00:00|2026-03-02 00:00:00\nbroken|line\n")
+    (tmp_path / FEEDS[0] / "notes.txt").write_text("B|M|2026-03-02 00:00:00|2026-03-02 00:00:00\n")
+    got = audience.exposure_from_folders(universe, folders).select(KEY, *FEEDS, "exposed").collect()
+    assert sorted(map(tuple, got)) == [("A", 1, 0, 0, 1), ("B", 0, 0, 0, 0), ("C", 0, 0, 0, 0)]
+    (tmp_path / FEEDS[1] / "part-0").rename(tmp_path / FEEDS[1] / "late")
+    with pytest.raises(AnalysisException):
+        audience.exposure_from_folders(universe, folders)
