@@ -6,10 +6,11 @@ regions in two texts receive the same darts. Each dart belongs to one coordinate
 of the signature, which keeps its earliest dart. Two signatures agree in a
 coordinate with a probability equal to the texts' weighted Jaccard similarity.
 
-Bands of coordinates bring likely pairs together. No pairs are listed within a
-band's group: each member is compared with the group's leader, the member that
-shares most with others, which in a family of edited copies is the original.
-Members unlike their leader go on in narrower groups, which also agree in another band.
+Bands of coordinates bring likely pairs together. Each member of a band's group is
+first compared with the group's leader, the member that shares most with others, which
+in a family of edited copies is the original. That joins most of a family at once. Where
+a group still holds texts that nothing links, all its members are compared with each
+other, block by block on their phrases, so that copies of an edge member are found too.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ SIMILARITY = 0.8
 COORDINATES = 256
 BANDS, ROWS = 25, 5  # a pair of similarity 0.8 shares at least one band with probability 0.99995
 
+BLOCK = 256  # texts of a group that are compared with another such block at a time
+COLUMNS = 4096  # phrases that a comparison of blocks takes at a time
+
 DOUBT = 0.1  # four standard errors of an estimate from so many coordinates
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -172,6 +176,61 @@ def components(links: DataFrame) -> DataFrame:
     return found if found is not None else links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def phrase_sets(docs: DataFrame) -> DataFrame:
+    """fingerprint and phrases (their 64-bit hashes) of each document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, most_bytes=1 << 20):
+            rows, hashes, n = strips(batch.column("text"))
+            borders = np.searchsorted(rows, np.arange(len(n) + 1))
+            yield pa.record_batch({"fingerprint": batch.column("fingerprint"), "phrases": pa.array([hashes[a:b].tobytes() for a, b in zip(borders, borders[1:])], pa.binary())})
+
+    return docs.select(text_fingerprint(docs).alias("fingerprint"), F.col("text").cast("string")).mapInArrow(run, "fingerprint bigint, phrases binary")
+
+
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The similarity of every two sets of phrases."""
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, column = owner[n[column] > 1], (np.cumsum(n > 1) - 1)[column[n[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for first in range(0, int((n > 1).sum()), COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        marks = np.zeros((len(sets), column[b - 1] - first + 1), np.float32)
+        marks[owner[a:b], column[a:b] - first] = 1
+        common += marks @ marks.T
+    np.fill_diagonal(common, sizes)
+    return common / np.maximum(sizes[:, None] + sizes[None, :] - common, 1)
+
+
+def links_within(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links a, b between the roots of near copies that share a group.
+
+    `members` has group, fingerprint and root. Every two members of a group meet in one pair
+    of blocks; of the links there, as many are given as join what belongs together.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        roots = table.column("root").to_numpy()
+        near = overlaps([np.frombuffer(x, np.uint64) for x in table.column("phrases").to_pylist()]) >= least
+        near |= roots[:, None] == roots[None, :]
+        label, before = np.arange(len(roots)), None
+        while before is None or (label != before).any():
+            before, label = label, np.where(near, label[None, :], len(roots)).min(1)
+            label = label[label]
+        pairs = np.unique(np.stack([roots, roots[label]], 1)[roots != roots[label]], axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    counted = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
+    own = F.pmod(F.xxhash64("fingerprint", "group"), F.col("n_blocks")).cast("int")
+    # a block meets itself too where it is the only one; else each pair of blocks covers the pairs within both
+    other = F.explode(F.when(F.col("n_blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda k: k != F.col("own"))))
+    met = members.join(counted, "group").withColumn("own", own).select("group", "fingerprint", "root", "own", other.alias("other"))
+    return (met.join(sets, "fingerprint").select("group", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "root", "phrases")
+            .groupBy("group", "one", "two").applyInArrow(run, "a bigint, b bigint"))
+
+
 def near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One row for each document: doc_id, class_id, class_size, chosen, fingerprint.
 
@@ -181,36 +240,29 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """
     signed = stored(signature_table(docs))
     texts = stored(signed.drop("row").dropDuplicates(["fingerprint"]))  # equal texts are compared as one
-    sketches = texts.select(F.col("fingerprint").alias("leader"), F.col("sketch").alias("other"))
-    members = texts.select("fingerprint", F.posexplode("bands").alias("nth", "group"))
-    links, turn = None, 0
-    while True:
-        sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        # a text has a few dozen seats at most
-        seated = members.join(sizes, "group").groupBy("fingerprint").agg(F.sum("n").alias("shared"), F.collect_list(F.struct("nth", "group")).alias("seats"))
-        members = stored(seated.select("fingerprint", "shared", F.inline("seats")))
-        if members.isEmpty():
-            break
-        leaders = members.groupBy("group").agg(F.max(F.struct("shared", "fingerprint"))["fingerprint"].alias("leader"))
-        pairs = (members.join(leaders, "group").where("fingerprint != leader")
-                 .groupBy("fingerprint", "leader").agg(F.collect_list(F.struct("nth", "group")).alias("seats")))
-        judged = stored(pairs.join(texts.select("fingerprint", "sketch", "bands"), "fingerprint").join(sketches, "leader")
-                        .select("fingerprint", "leader", "seats", "bands", similarity("sketch", "other").alias("similarity")))
-        judged = exact_where_close(judged, texts, docs, least)
-        more = judged.where(F.col("similarity") >= least).select(F.least("leader", "fingerprint").alias("a"), F.greatest("leader", "fingerprint").alias("b"))
-        links = more if links is None else links.unionByName(more)
-        # those unlike their leader go on
-        unlike = judged.where(F.col("similarity") < least).select("fingerprint", "bands", F.inline("seats"))
-        other_bands = [F.get("bands", (F.col("nth") + step) % BANDS) for step in ((1, 7, 13) if turn == 0 else (turn * 3 + 1,))]
-        members = unlike.select("fingerprint", "nth", F.explode(F.array(*[F.xxhash64("group", band) for band in other_bands])).alias("group"))
-        turn += 1
-
-    everyone = signed.select("row", "doc_id", "fingerprint")
-    if links is not None:
-        everyone = everyone.join(components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    else:
-        everyone = everyone.withColumn("root", F.col("fingerprint"))
-    everyone = everyone.withColumn("root", F.coalesce("root", "fingerprint"))
+    seats = texts.select("fingerprint", F.explode("bands").alias("group"))
+    sizes = seats.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # a text has a few dozen seats at most
+    seated = seats.join(sizes, "group").groupBy("fingerprint").agg(F.sum("n").alias("shared"), F.collect_list("group").alias("groups"))
+    members = stored(seated.select("fingerprint", "shared", F.explode("groups").alias("group")))
+    leaders = members.groupBy("group").agg(F.max(F.struct("shared", "fingerprint"))["fingerprint"].alias("leader"))
+    led = stored(members.join(leaders, "group").where("fingerprint != leader").select("group", "fingerprint", "leader"))
+    sketches = texts.select("fingerprint", "sketch")
+    judged = stored(led.select("fingerprint", "leader").distinct().join(sketches, "fingerprint").join(sketches.toDF("leader", "other"), "leader")
+                    .select("fingerprint", "leader", similarity("sketch", "other").alias("similarity")))
+    judged = exact_where_close(judged, texts, docs, least)
+    joined = stored(components(judged.where(F.col("similarity") >= least).select(F.col("leader").alias("a"), F.col("fingerprint").alias("b")))
+                    .withColumnRenamed("node", "fingerprint"))
+
+    # the leader has met all others of its group; they have yet to meet each other where nothing links them
+    rest = led.select("group", "fingerprint").join(joined, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    open_groups = rest.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("group")
+    apart = stored(rest.join(open_groups, "group"))
+    wanted = rows_of(docs.select("doc_id", "text"), texts.select("fingerprint", "doc_id").join(apart.select("fingerprint").distinct(), "fingerprint"))
+    later = components(links_within(apart, stored(phrase_sets(wanted)), least)).toDF("root", "whole")
+
+    everyone = (signed.select("row", "doc_id", "fingerprint").join(joined, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+                .join(later, "root", "left").withColumn("root", F.coalesce("whole", "root")).drop("whole"))
     groups = everyone.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"), F.min("row").alias("first"))
     with_words = everyone.join(groups, "root").select("doc_id", "class_id", "class_size", (F.col("row") == F.col("first")).alias("chosen"), "fingerprint")
     empty = docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
