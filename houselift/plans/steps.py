@@ -7,6 +7,7 @@ the joins, distinct sets, lift statistics, splits, casts and encoders.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +18,7 @@ from pyspark.sql import types as T
 from .. import ATTRIBUTES, FEEDS, KEY, NUMERIC_ATTRIBUTES
 from ..operators import exposure, features, propensity, response, scores
 from ..operators import universe as uni
-from ..session import output_path
+from ..session import materialize, output_path
 from ..sources import feeds, sinks
 from ..sources.tables import read_table, register_views
 from . import inputs
@@ -55,11 +56,15 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def single_file_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training split of the response labels as one CSV file, read back."""
-    train = inputs.labelled(spark, data_dir).where(F.col("split") == "train").drop("split")
-    path = output_path(spark, "exports", "response_train_single_csv")
-    sinks.write_single_csv(train, path)
-    return sinks.read_csv(spark, path, train.schema)
+    """The response labels as one CSV file for each of the three splits, read back with their split."""
+    labelled = materialize(inputs.labelled(spark, data_dir))
+    parts = []
+    for name in response.SPLIT_NAMES:
+        part = labelled.where(F.col("split") == name).drop("split")
+        path = output_path(spark, "exports", "response_single_csv", name)
+        sinks.write_single_csv(part, path)
+        parts.append(sinks.read_csv(spark, path, part.schema).withColumn("split", F.lit(name)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:

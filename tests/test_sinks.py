@@ -41,6 +41,15 @@ def test_split_exports_are_single_files_with_all_rows(spark):
     assert total == stored.count()
 
 
+def test_single_file_export_holds_every_split(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    plan = inputs.labelled(spark, d)
+    assert _rows(steps.single_file_csv_sink(spark, d), plan.columns) == _rows(plan, plan.columns)
+    for name in ["train", "test", "validation"]:
+        folder = output_path(spark, "exports", "response_single_csv", name).replace("file:", "")
+        assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
+
+
 def test_split_tables_read_back(spark):
     d = os.path.join(data_root(), "sf0.01")
     parts = models.logistic_split_tables(spark, d)
