@@ -10,6 +10,7 @@ reader resumes at any slot without an index.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from houselift.llm.packing import with_end
 from houselift.llm.tables import stored, table
 from houselift.llm.tokens import encoder, tokenizer_path
 from houselift.llm.words import blocks, mix
+from houselift.session import output_path
 
 LENGTH = 2048
 PER_SHARD = 16384
@@ -91,8 +93,9 @@ def sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFram
 
 
 def training_order(docs: DataFrame, tokenizer: str, key: int = 0, length: int = LENGTH, per_shard: int = PER_SHARD) -> DataFrame:
-    """Sequences sorted by slot: slot, shard, byte_offset in the shard, n_tokens, documents, ids.
+    """Sequences sorted by slot: slot, shard, byte_offset in the shard's joined ids, n_tokens, documents, ids.
 
+    Each shard is one partition, since a shard has a fixed size and becomes one file.
     A null or empty text is the end-of-text id alone. Equal rows are tokenised as
     often as they occur. An empty table gives no rows.
     """
@@ -103,18 +106,22 @@ def training_order(docs: DataFrame, tokenizer: str, key: int = 0, length: int =
     n = cut.count()
     slot = F.pandas_udf(lambda numbers: pd.Series(permuted(numbers.to_numpy(), n, key)), "bigint")
     placed = cut.join(before, "part").withColumn("slot", slot(F.col("before") + F.col("nth")))
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n // per_shard))
-    return (placed.repartitionByRange(tasks, "slot").sortWithinPartitions("slot")
-            .select("slot", F.floor(F.col("slot") / per_shard).alias("shard"), (F.col("slot") % per_shard * length * 2).alias("byte_offset"), "n_tokens", "documents", "ids"))
+    shard = F.floor(F.col("slot") / per_shard)
+    return (placed.select("slot", shard.alias("shard"), (F.col("slot") % per_shard * length * 2).alias("byte_offset"), "n_tokens", "documents", "ids")
+            .repartitionById(max(-(-n // per_shard), 1), F.col("shard").cast("int")).sortWithinPartitions("shard", "slot"))
 
 
-def write_shards(ordered: DataFrame, path: str) -> None:
-    """One folder for each shard under `path`, its records in slot order; a failed task's files never show."""
-    shards = ordered.agg(F.max("shard")).first()[0]
-    (ordered.repartitionByRange(max((shards or 0) + 1, 1), "shard").sortWithinPartitions("slot")
-     .write.partitionBy("shard").parquet(path))
+def write_shards(ordered: DataFrame, path: str) -> DataFrame:
+    """Write the result of training_order as one file for each shard, in folders under `path`, and read it back.
+
+    Record r of a shard's file is the sequence of slot shard * per_shard + r. The rows come sorted by
+    shard first, as the writer asks, so it doesn't sort them anew. A failed task's files never show.
+    """
+    ordered.write.partitionBy("shard").parquet(path)
+    return ordered.sparkSession.read.schema(ordered.schema).parquet(path).select(*ordered.columns)
 
 
 def document_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as sequences of 2048 ids in training order."""
-    return training_order(table(spark, data_dir, "documents"), tokenizer_path())
+    """All documents as sequences of 2048 ids in training order, written as shards to a new folder of the output root."""
+    ordered = training_order(table(spark, data_dir, "documents"), tokenizer_path())
+    return write_shards(ordered, output_path(spark, "shards", uuid.uuid4().hex))
