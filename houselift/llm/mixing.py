@@ -52,6 +52,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
                     F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate")))
 
 
+def draw_key() -> Column:
+    """Identifies a document in the draw."""
+    return F.xxhash64("doc_id", "text")
+
+
 def copies(rate: Column, *key: Column, seed: int = 0) -> Column:
     """How often a document is taken at a repetition rate; the key identifies it."""
     uniform = F.xxhash64(F.lit(seed), *key).cast("double") / 2.0**64 + 0.5
@@ -66,17 +71,16 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     Equal rows draw alike. An empty table stays empty.
     """
     names = docs.columns
-    key = [F.col("doc_id"), F.col("text")]
     rates = stored(source_targets(docs.select(F.col("source"), text_size(F.col("text")).alias("size")))).select(F.col("source").alias("__source"), F.col("rate").alias("__rate"))
     return (docs.join(rates, F.col("source").eqNullSafe(F.col("__source")))
-            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies(F.col("__rate"), *key, seed=seed))))
+            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies(F.col("__rate"), draw_key(), seed=seed))))
             .select(*names))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: its size, its source's size and target, and the words the mix takes from it."""
     docs = table(spark, data_dir, "documents")
-    sizes = stored(docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("draw")))
+    sizes = stored(docs.select("doc_id", "source", text_size(F.col("text")).alias("size"), draw_key().alias("draw")))
     rates = stored(source_targets(sizes)).withColumnRenamed("source", "__source")
     return (sizes.join(rates, F.col("source").eqNullSafe(F.col("__source")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("rate"), F.col("draw"))).alias("taken"), "source"))
