@@ -1,10 +1,10 @@
 """Personal data in texts: identifiers by pattern, and terms that give an identifier away.
 
 Email addresses, IP addresses, card and phone numbers are found by pattern. The
-words near each are counted over the corpus: a term whose presence gives away most
-of the information in an identifier (their pointwise mutual information over the
-identifier's own information) discloses it. Such terms near the identifier are
-generalised, or removed where they give away nearly everything.
+documents that hold an identifier and a term are counted over the corpus: a term whose
+presence gives away most of the information in an identifier (their pointwise mutual
+information over the identifier's own information) discloses it. Such terms are
+generalised wherever they occur, or removed where they give away nearly everything.
 """
 
 from __future__ import annotations
@@ -22,11 +22,10 @@ from houselift.llm.words import LETTERS, Texts, blocks, mix
 
 #: kinds in the order in which they are listed at one place
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR = 8           # words on either side of an identifier
-LEAST_CONTEXTS = 3  # different surroundings in which term and identifier must meet
+UNSEEN = 0.5  # documents in which an identifier is taken to occur without the term, besides those counted
+SCREEN_BITS = 24  # terms are screened by a table of 2**24 bits, whatever the size of the corpus
 GENERALISE, REMOVE = 0.6, 0.9
 SPAN = "struct<kind: int, start: bigint, end: bigint>"
-TERM = "struct<entity: bigint, context: bigint, term: bigint, start: bigint, end: bigint>"
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -67,38 +66,37 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _surroundings(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each identifier, with hashes of identifier, word and the whole surroundings."""
+def _words(text: str, found: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the identifiers, and hash, start and end of each word outside them."""
     t = Texts(pa.array([text]), LETTERS)
     words, starts, ends = t.word_hashes(folded=True), t.characters(t.starts), t.characters(t.ends)
-    hidden = np.zeros(len(words), bool)
-    places = [(np.searchsorted(ends, a, "right"), np.searchsorted(starts, b)) for a, _, b in found]
-    for a, b in places:
-        hidden[a:b] = True
-    out = []
-    for a, b in places:
-        entity = int(mix(np.bitwise_xor.reduce(mix(words[a:b] + np.arange(b - a, dtype=np.uint64)), keepdims=True))[0].view(np.int64)) if b > a else 0
-        near = [k for k in (*range(max(a - NEAR, 0), a), *range(b, min(b + NEAR, len(words)))) if not hidden[k]]
-        context = int(np.bitwise_xor.reduce(mix(words[near] + np.arange(len(near), dtype=np.uint64))).view(np.int64)) if near else 0
-        out += [{"entity": entity, "context": context, "term": int(words[k].view(np.int64)), "start": int(starts[k]), "end": int(ends[k])} for k in near]
-    return out
+    free = np.ones(len(words), bool)
+    entities = []
+    for start, _, end in found:
+        a, b = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+        free[a:b] = False
+        entities.append(np.bitwise_xor.reduce(mix(words[a:b] + np.arange(b - a, dtype=np.uint64))))
+    return np.array(entities, np.uint64), words[free], starts[free], ends[free]
 
 
 def _identified(docs: DataFrame) -> DataFrame:
+    """The identifiers of each row; for rows that have any, also the different identifiers and terms as hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            spans, terms = [], []
+            spans, entities, terms = [], [], []
             for text in batch.column("text").to_pylist():
                 found = identifiers(text) if text else []
                 spans.append([{"kind": k, "start": a, "end": b} for a, k, b in found])
-                terms.append(_surroundings(text, found) if found else [])
+                held, words = _words(text, found)[:2] if found else (np.zeros(0, np.uint64),) * 2
+                entities.append(np.unique(held).view(np.int64))
+                terms.append(np.unique(words).view(np.int64))
             columns = [batch.column(c) for c in ("row", "doc_id", "fingerprint")]
-            kinds = [pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])),
-                     pa.list_(pa.struct([(n, pa.int64()) for n in ("entity", "context", "term", "start", "end")]))]
-            yield pa.record_batch([*columns, pa.array(spans, kinds[0]), pa.array(terms, kinds[1])], ["row", "doc_id", "fingerprint", "spans", "terms"])
+            kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
+            hashes = pa.list_(pa.int64())
+            yield pa.record_batch([*columns, pa.array(spans, kind), pa.array(entities, hashes), pa.array(terms, hashes)], ["row", "doc_id", "fingerprint", "spans", "entities", "terms"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), text_fingerprint(docs).alias("fingerprint"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, f"row bigint, doc_id bigint, fingerprint bigint, spans array<{SPAN}>, terms array<{TERM}>")
+    return rows.mapInArrow(run, f"row bigint, doc_id bigint, fingerprint bigint, spans array<{SPAN}>, entities array<bigint>, terms array<bigint>")
 
 
 def _document_counts(docs: DataFrame) -> DataFrame:
@@ -125,19 +123,58 @@ def _document_counts(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """entity, term and disclosure: the share (0 to 1) of the identifier's information that the term gives.
+    """term and disclosure: the largest share (0 to 1) of an identifier's information that the term gives.
 
-    Equal surroundings, as in copies of a document, count once. Only terms that meet
-    an identifier in several different surroundings are evidence.
+    The share counts as far as the identifier's documents hold the term; UNSEEN keeps a
+    term that met a rare identifier once from counting as certain. Copies of a document
+    with identifiers count once.
     """
-    met = found.where(F.size("terms") > 0).select(F.inline("terms")).select("entity", "context", "term").distinct()
-    known = stored(met.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS))
-    entities = met.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    frequency = _document_counts(docs).join(known.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n_term"))
-    n = F.lit(float(max(found.count(), 2)))
-    mutual = F.log(F.col("n_both") * n / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    share = mutual / F.log(F.greatest(n / F.col("n_entity"), F.lit(1.0001)))
-    return known.join(frequency, "term").join(entities, "entity").select("entity", "term", F.least(share, F.lit(1.0)).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    holding = found.where(F.size("entities") > 0)
+    texts = stored(holding.select("fingerprint", "entities", "terms").dropDuplicates(["fingerprint"]))
+    n = F.lit(float(max(found.count() - holding.count() + texts.count(), 2)))
+    # documents that hold a term: all, less the further copies of those with identifiers
+    repeated = holding.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    surplus = texts.join(repeated, "fingerprint").select(F.explode("terms").alias("term"), (1 - F.col("copies")).alias("n"))
+    terms = texts.select("fingerprint", F.explode("terms").alias("term"))
+    frequency = (_document_counts(docs).join(terms.select("term").distinct(), "term", "left_semi").unionByName(surplus)
+                 .groupBy("term").agg(F.sum("n").alias("n_term")))
+    # identifiers that the same documents hold are alike to every term
+    held = texts.select("fingerprint", F.explode("entities").alias("entity"))
+    alike = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("fingerprint")).alias("alike"))
+    present = held.join(alike, "entity").select("fingerprint", "alike", "n_entity").distinct()
+    information = F.log(F.greatest(n / F.col("n_entity"), F.lit(1.0001)))
+    # a term too common to disclose the identifier, even if all its documents held the term, is left out early
+    met = (terms.join(frequency, "term").join(present, "fingerprint").where(F.log(n / F.col("n_term")) >= GENERALISE * information - 1e-9)
+           .groupBy("alike", "n_entity", "term", "n_term").agg(F.count(F.lit(1)).alias("n_both")))
+    share = F.least(F.log(F.col("n_both") * n / (F.col("n_entity") * F.greatest("n_term", "n_both"))) / information, F.lit(1.0))
+    return (met.withColumn("disclosure", share * F.col("n_both") / (F.col("n_entity") + UNSEEN)).where(F.col("disclosure") >= GENERALISE)
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+
+
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """fingerprint, term, start and end of the words outside identifiers that may be among the terms; no term is missed."""
+    place = F.col("term").bitwiseAND(2**SCREEN_BITS - 1)
+    cells = (terms.select(F.shiftright(place, 3).alias("cell"), F.pow(F.lit(2), place.bitwiseAND(7)).cast("int").alias("bit"))
+             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
+    screen = np.zeros(2**SCREEN_BITS // 8, np.uint8)
+    screen[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
+
+    def passes(words: np.ndarray) -> np.ndarray:
+        at = words & np.uint64(2**SCREEN_BITS - 1)
+        return (screen[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            t = Texts(batch.column("text"), LETTERS)
+            some = np.unique(t.row_of_word()[passes(t.word_hashes(folded=True))])
+            for row in some.tolist():
+                text = batch.column("text")[row].as_py()
+                _, words, starts, ends = _words(text, identifiers(text))
+                hit = passes(words)
+                yield pa.record_batch({"fingerprint": pa.array(np.full(hit.sum(), batch.column("fingerprint")[row].as_py(), np.int64)),
+                                       "term": words[hit].view(np.int64), "start": starts[hit].astype(np.int64), "end": ends[hit].astype(np.int64)})
+
+    return docs.select(text_fingerprint(docs).alias("fingerprint"), F.col("text").cast("string")).mapInArrow(run, "fingerprint bigint, term bigint, start bigint, end bigint")
 
 
 def find_private(docs: DataFrame) -> DataFrame:
@@ -148,11 +185,11 @@ def find_private(docs: DataFrame) -> DataFrame:
     """
     found = stored(_identified(docs))
     disclosing = stored(disclosing_terms(found, docs))
-    near = (found.where(F.size("terms") > 0).select("row", F.inline("terms")).join(disclosing, ["entity", "term"])
-            .groupBy("row", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-            .groupBy("row").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure")).alias("more")))
+    marked = (_occurrences(docs, disclosing).join(disclosing, "term")
+              .groupBy("fingerprint", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+              .groupBy("fingerprint").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure")).alias("more")))
     base = F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"), F.lit(1.0).alias("disclosure")))
-    return (found.select("row", "doc_id", "fingerprint", base.alias("base")).join(near, "row", "left")
+    return (found.select("doc_id", "fingerprint", base.alias("base")).join(marked, "fingerprint", "left")
             .select("doc_id", "fingerprint", F.array_sort(F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))).alias("findings")))
 
 
