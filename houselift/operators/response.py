@@ -210,3 +210,30 @@ def attribute_rates(labelled: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.avg("exposed").alias("exposed_rate"),
                  F.avg("web_only").alias("web_rate"), F.avg("response").alias("response_rate")))
 
+
+def channel_lift(labelled: DataFrame, channels: list[str] = FEEDS) -> DataFrame:
+    """Per channel: response of its rows against unexposed rows with the same attributes.
+
+    The expected rate is the unexposed response in each combination of attributes,
+    weighted by the channel's own rows there (direct standardisation). Everything is
+    counted in one pass per combination, so exposed and unexposed rows never meet in a
+    join. Rows in a combination without unexposed rows are counted as ``other_rows``.
+    """
+    complete = labelled.select(KEY, *ATTRIBUTES, *channels, "exposed", "response").dropna(subset=ATTRIBUTES).distinct()
+    base = F.col("exposed") == 0
+    cells = complete.groupBy(*ATTRIBUTES).agg(
+        F.avg(F.when(base, F.col("response"))).alias("_base"),
+        *[f(F.when(F.col(c) == 1, F.col("response"))).alias(f"{c}_{n}") for c in channels for n, f in (("rows", F.count), ("sum", F.sum))])
+    comparable = F.col("_base").isNotNull()
+    one = cells.agg(*[x for c in channels for x in (
+        F.sum(F.when(comparable, F.col(f"{c}_rows"))).alias(f"{c}_comparable"),
+        F.sum(F.when(~comparable, F.col(f"{c}_rows"))).alias(f"{c}_other"),
+        F.sum(F.when(comparable, F.col(f"{c}_sum"))).alias(f"{c}_responders"),
+        F.sum(F.col("_base") * F.col(f"{c}_rows")).alias(f"{c}_expected"))])
+    rows = one.select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("channel"), F.coalesce(f"{c}_comparable", F.lit(0)).alias("comparable_rows"), F.coalesce(f"{c}_other", F.lit(0)).alias("other_rows"),
+        F.coalesce(f"{c}_responders", F.lit(0)).alias("_responders"), F.col(f"{c}_expected").alias("_expected")) for c in channels])))
+    some = F.when(F.col("comparable_rows") > 0, F.col("comparable_rows"))
+    rated = rows.select("channel", "comparable_rows", "other_rows", (F.col("_responders") / some).alias("response_rate"), (F.col("_expected") / some).alias("expected_rate"))
+    lift = F.when(F.col("expected_rate") != 0, (F.col("response_rate") - F.col("expected_rate")) / F.col("expected_rate"))
+    return rated.withColumn("lift", lift)

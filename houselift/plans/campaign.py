@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import ATTRIBUTES, KEY
-from ..operators import features, propensity, scores
+from ..operators import features, propensity, scores, tracking
 from ..operators.lift import resampled_lift
 from ..operators.response import naive_lift, responders
 from ..session import materialize
@@ -59,3 +59,9 @@ def campaign_measurement(spark: SparkSession, data_dir: str, caliper: float = CA
         m.select("matched_control_rate").scalar().alias("matched_control_rate"),
         m.select("matched_lift").scalar().alias("matched_lift"),
         ci[0].alias("lift_lo95"), ci[1].alias("lift_hi95"))
+
+
+def campaign_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposed households, responses and lift as known at the end of each week."""
+    arrived = tracking.arrivals(inputs.exposure_lines(spark, data_dir), inputs.visits(spark, data_dir))
+    return tracking.weekly_state(inputs.universe(spark, data_dir), arrived)

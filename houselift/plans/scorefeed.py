@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import KEY
-from ..operators import response, scores
+from ..operators import matching, response, scores
+from ..session import materialize
 from ..sources import feeds, sinks
 from . import inputs
 
@@ -107,3 +108,18 @@ def matched_lift(spark: SparkSession, data_dir: str, caliper: float = CALIPER) -
                   (F.col("exposed_rate") - F.col("control_rate")) / F.col("control_rate"))
     return one.select("pairs", (exposed_rows - F.col("pairs")).alias("unmatched"),
                       "exposed_rate", "control_rate", lift.alias("lift"))
+
+
+def greedy_matching_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-to-one matching on the score, without reuse of controls, inside independent score blocks."""
+    pairs = matching.match_within_blocks(_kept(spark, data_dir), "p1", "exposurestatus")
+    return pairs.withColumnsRenamed({"exposed_score": "exposed_p1", "control_score": "control_p1"})
+
+
+def matching_balance(spark: SparkSession, data_dir: str, caliper: float = CALIPER) -> DataFrame:
+    """Standardised attribute differences between exposed rows and controls, before and after matching."""
+    kept = materialize(_kept(spark, data_dir))
+    exposed = kept.where(F.col("exposurestatus") == 1).select(KEY, "p1", *scores.NUMERIC)
+    controls = kept.where(F.col("exposurestatus") == 0).select(KEY, "p1")
+    pairs = materialize(scores.nearest_controls(exposed, controls, "p1", caliper))
+    return matching.balance(kept, pairs, scores.NUMERIC, "p1", "exposurestatus")

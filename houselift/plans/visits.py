@@ -88,6 +88,11 @@ def naive_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.naive_lift(inputs.labelled(spark, data_dir))
 
 
+def channel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift of each channel's households over unexposed households with the same attributes."""
+    return response.channel_lift(inputs.labelled(spark, data_dir))
+
+
 def attribute_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposure, web exposure and response rates per attribute level."""
     return response.attribute_rates(inputs.labelled(spark, data_dir))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from houselift.plans import audience, lift, models, scorefeed, visits
+from houselift.plans import audience, campaign, lift, models, scorefeed, visits
 
 from .compare import SQL_DIR, duckdb_result, spark_rows, sql_text, rows
 
@@ -60,6 +60,9 @@ JOBS = {
     "exposure_feed_scan": audience.exposure_feed_scan,
     "lift_feed_scan": lift.lift_feed_scan,
     "score_feed_scan": scorefeed.score_feed_scan,
+    "campaign_tracker": campaign.campaign_tracker,
+    "channel_lift": visits.channel_lift,
+    "matching_balance": scorefeed.matching_balance,
 }
 
 NAMES = sorted(n[:-4] for n in os.listdir(SQL_DIR) if n.endswith(".sql"))

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from houselift.operators import scores
+from houselift.operators import matching, scores
 from houselift.plans import lift as lift_jobs
 from houselift.plans import scorefeed
 
@@ -131,3 +131,38 @@ def test_market_reach_approx_within_five_percent(spark):
         F.count_distinct("household_id").alias("n")).collect()}
     for r in audience.market_reach_approx(spark, d).collect():
         assert abs(r["households_estimate"] - exact[r["market_code"]]) <= 0.05 * exact[r["market_code"]]
+
+
+def brute_greedy(rows, blocks):
+    """Each exposed row in turn looks at every control that is left in its block."""
+    out, left = [], {}
+    for hid, s, treated in rows:
+        if not treated:
+            left.setdefault(min(int(s * blocks), blocks - 1), []).append((hid, s))
+    for hid, s, _ in sorted((r for r in rows if r[2]), key=lambda r: (-r[1], r[0])):
+        free = left.get(min(int(s * blocks), blocks - 1))
+        if free:
+            cid, c = min(free, key=lambda x: (abs(s - x[1]), x[0], x[1]))
+            free.remove((cid, c))
+            out.append((hid, s, cid, c))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed, share", [(1, 0.5), (2, 0.2), (3, 0.8), (4, 0.5)])
+def test_matching_without_reuse_equals_brute_force(spark, seed, share):
+    """Scores are multiples of 1/64, so that equal scores and equal distances are frequent."""
+    rnd = random.Random(seed)
+    rows = [(f"h{rnd.randint(0, 300):03d}", rnd.randint(0, 64) / 64, int(rnd.random() < share)) for _ in range(600)]
+    df = spark.createDataFrame(rows, "household_id string, score double, treated int").repartition(7)
+    got = matching.match_within_blocks(df, "score", "treated", blocks=4)
+    pairs = sorted(tuple(r)[1:5] for r in got.collect())
+    assert pairs == brute_greedy(rows, 4)
+    assert matching.match_within_blocks(df.limit(0), "score", "treated").count() == 0
+
+
+def test_blocked_matching_of_the_score_feed(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    kept = scores.kept_rows(scorefeed._scanned(spark, d)).select("household_id", "p1", "exposurestatus").collect()
+    got = scorefeed.greedy_matching_blocked(spark, d)
+    assert got.columns == ["block", "exposed_household_id", "exposed_p1", "control_household_id", "control_p1", "distance"]
+    assert sorted(tuple(r)[1:5] for r in got.collect()) == brute_greedy([tuple(r) for r in kept], 128)
