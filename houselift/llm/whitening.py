@@ -43,8 +43,10 @@ def refined(a: np.ndarray, x: np.ndarray, most_steps: int = 40) -> tuple[np.ndar
         x, r, s, values = x[:, order], r[np.ix_(order, order)], s[np.ix_(order, order)], values[order]
         unsure = 2 * (np.linalg.norm((s - np.diag(values)).astype(float)) + size * np.linalg.norm(r.astype(float)))
         gap = values[None, :] - values[:, None]
-        close = np.abs(gap) <= unsure
-        x = x + x @ np.where(close, r / 2, (s + values[None, :] * r) / np.where(close, 1, gap))
+        mixed = s + values[None, :] * r
+        # what rounding leaves must not be divided by a small gap
+        close = (np.abs(gap) <= unsure) | (np.maximum(np.abs(mixed), np.abs(mixed.T)) <= enough / 8)
+        x = x + x @ np.where(close, r / 2, mixed / np.where(close, 1, gap))
         edges = np.append(np.flatnonzero(np.append(True, -np.diff(values) > unsure)), len(values))
         for first, end in zip(edges, edges[1:]):
             if end - first > 1:
@@ -53,7 +55,7 @@ def refined(a: np.ndarray, x: np.ndarray, most_steps: int = 40) -> tuple[np.ndar
                 # without what the cluster has in common, its small differences fill the whole precision
                 small = small - np.eye(end - first, dtype=a.dtype) * np.trace(small) / (end - first)
                 scale = np.abs(small).max()
-                if scale > 0:
+                if np.abs(small - np.diag(np.diag(small))).max() > enough / 8:
                     x[:, first:end] = part @ np.linalg.eigh((small / scale).astype(float))[1].astype(a.dtype)
     order = np.argsort(-values)
     return values[order], x[:, order]
