@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ def chunks(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array([x], k) for x, k in (
                 (nth, pa.int64()), (words, pa.list_(pa.string())), (unique.tobytes(), pa.binary()), (langs, pa.list_(pa.string())),
                 (np.bincount(lang, minlength=len(langs)), pa.list_(pa.int64())), (lang[example].astype(np.int32).tobytes(), pa.binary()),
-                ((which.astype(np.int32) * 2 + begins).astype(np.int32).tobytes(), pa.binary()))],
+                (packed((which * 2 + begins).astype(np.int32)), pa.binary()))],
                 ["nth", "words", "hashes", "langs", "lang_words", "lang", "codes"])
             nth += 1
 
@@ -102,8 +103,8 @@ class Known:
     @classmethod
     def of(cls, answers: pa.Table) -> Known:
         columns = {c: answers.column(c).to_pylist() for c in ("hashes", "totals", "own", "round")}
-        hashes, totals, own = (np.concatenate([np.zeros(0, t), *[np.frombuffer(x, t) for x in columns[c]]])
-                               for c, t in (("hashes", np.uint64), ("totals", np.int64), ("own", bool)))
+        hashes, totals, own = (np.concatenate([np.zeros(0, t), *[read(x, t) for x in columns[c]]])
+                               for c, t, read in (("hashes", np.uint64, np.frombuffer), ("totals", np.int64, unpacked), ("own", bool, unpacked)))
         since = np.repeat(np.array(columns["round"], np.int64), [len(x) // 8 for x in columns["hashes"]])
         order = np.argsort(hashes)
         return cls(hashes[order], totals[order], since[order], own[order])
@@ -152,6 +153,15 @@ def levels(hashes: np.ndarray, codes: np.ndarray, proposed: np.ndarray | None, k
         yield one
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Small numbers take an eighth of their room compressed; hashes wouldn't shrink."""
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
 NOTHING = Known(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, bool)))
 
 
@@ -166,7 +176,7 @@ def proposals(chunked: DataFrame, n_words: int, least: int, longest: int, sample
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, hashes, codes in zip(*(x.to_pylist() for x in batch.columns)):
-                codes = np.frombuffer(codes, np.int32)
+                codes = unpacked(codes, np.int32)
                 piece = np.cumsum(codes & 1).astype(np.uint64) + np.uint64(chunk) * np.uint64(0xC2B2AE3D27D4EB4F)
                 chosen = codes[(mix(piece) >> np.uint64(11)).astype(float) * 2.0**-53 < share]
                 for x in levels(np.frombuffer(hashes, np.uint64), chosen, None, NOTHING, longest - 1):
@@ -180,7 +190,7 @@ def counted(chunked: DataFrame, answers: DataFrame | None, nth: int, proposed: n
     """One pass: count the phrases that are due, and tell each chunk which of its own are frequent."""
     def sent(chunk: int, hashes: bytes, codes: bytes, known: Known) -> pa.Table:
         due = [(x.hashes[now], x.counts[now] * 2 + (~x.meant[now] & (x.size < longest)))
-               for x in levels(np.frombuffer(hashes, np.uint64), np.frombuffer(codes, np.int32), proposed, known, longest) for now in [x.due == nth]]
+               for x in levels(np.frombuffer(hashes, np.uint64), unpacked(codes, np.int32), proposed, known, longest) for now in [x.due == nth]]
         values, counts = (np.concatenate(x) for x in zip(*due))
         order = np.argsort(values)
         values, counts = values[order], counts[order].astype(np.int32)
@@ -188,7 +198,7 @@ def counted(chunked: DataFrame, answers: DataFrame | None, nth: int, proposed: n
         edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
         cut = list(zip(edges, edges[1:]))
         return pa.table({"chunk": pa.array([chunk] * len(cut), pa.int64()), "bucket": bucket[edges[:-1]],
-                         "hashes": pa.array([values[a:b].tobytes() for a, b in cut], pa.binary()), "counts": pa.array([counts[a:b].tobytes() for a, b in cut], pa.binary())})
+                         "hashes": pa.array([values[a:b].tobytes() for a, b in cut], pa.binary()), "counts": pa.array([packed(counts[a:b]) for a, b in cut], pa.binary())})
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,7 +210,7 @@ def counted(chunked: DataFrame, answers: DataFrame | None, nth: int, proposed: n
 
     def add(group: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, np.uint64) for x in group.column("hashes").to_pylist()]
-        values, counts = np.concatenate(parts), np.concatenate([np.frombuffer(x, np.int32) for x in group.column("counts").to_pylist()])
+        values, counts = np.concatenate(parts), np.concatenate([unpacked(x, np.int32) for x in group.column("counts").to_pylist()])
         order = np.argsort(values, kind="stable")
         start = np.flatnonzero(np.append(True, np.diff(values[order]) > 0))
         sums = np.add.reduceat((counts >> 1).astype(np.int64)[order], start)
@@ -212,7 +222,7 @@ def counted(chunked: DataFrame, answers: DataFrame | None, nth: int, proposed: n
         for chunk, a, b in zip(group.column("chunk").to_pylist(), *(lambda e: (e, e[1:]))(np.cumsum([0, *map(len, parts)]))):
             some = a + np.flatnonzero(totals[a:b] >= least)
             if len(some):
-                rows.append((chunk, values[some].tobytes(), totals[some].tobytes(), own[some].tobytes(), nth, int((own[some] & (counts[some] & 1 > 0)).sum())))
+                rows.append((chunk, values[some].tobytes(), packed(totals[some]), packed(own[some]), nth, int((own[some] & (counts[some] & 1 > 0)).sum())))
         return pa.Table.from_pylist([dict(zip(("chunk", "hashes", "totals", "own", "round", "missed"), r)) for r in rows], TOLD)
 
     kind = "chunk bigint, bucket bigint, hashes binary, counts binary"
@@ -227,7 +237,7 @@ def frequent_phrases(chunked: DataFrame, answers: DataFrame, longest: int) -> Da
         row = group.to_pylist()[0]
         words, lang = np.array([*row["words"], None], object)[:-1], np.frombuffer(row["lang"], np.int32)
         out = []
-        for x in levels(np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["codes"], np.int32), np.zeros(0, np.uint64), Known.of(told), longest):
+        for x in levels(np.frombuffer(row["hashes"], np.uint64), unpacked(row["codes"], np.int32), np.zeros(0, np.uint64), Known.of(told), longest):
             own = np.flatnonzero(x.own)
             if x.size == 1 or not len(own):
                 continue
