@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import ATTRIBUTES, KEY
@@ -96,11 +96,15 @@ def score(fit: PropensityFit | PipelineModel, rows: DataFrame, output: str = "pr
     original = rows.columns
     scored = model.transform(with_text(rows, attributes))
     p = vector_to_array("probability")[1] if "probability" in scored.columns else F.col(MEAN_COL)
-    bounded = F.least(F.greatest(p, F.lit(PROBABILITY_FLOOR)), F.lit(1.0 - PROBABILITY_FLOOR))
-    return scored.select(*original, bounded.alias(output))
+    return scored.select(*original, bounded(p).alias(output))
 
 
-def training_flag(seed: int, fraction: float = TRAIN_FRACTION) -> F.Column:
+def bounded(p: Column) -> Column:
+    """A probability kept PROBABILITY_FLOOR away from 0 and 1."""
+    return F.least(F.greatest(p, F.lit(PROBABILITY_FLOOR)), F.lit(1.0 - PROBABILITY_FLOOR))
+
+
+def training_flag(seed: int, fraction: float = TRAIN_FRACTION) -> Column:
     """1 for a seeded ~``fraction`` of rows, by hash of key and attributes."""
     return (uniform(seed, [KEY, *ATTRIBUTES]) < F.lit(fraction)).cast("int")
 

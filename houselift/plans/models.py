@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import ATTRIBUTES, KEY, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
-from ..functions.hashing import assign_split
-from ..operators import features, forest, propensity, scores
+from ..functions.hashing import assign_split, uniform
+from ..operators import features, forest, freetext, propensity, scores
 from ..operators.response import type_attributes
 from ..session import materialize, output_path
 from ..sources import feeds, sinks
+from ..sources.tables import EXPOSURE_LINES, UNIVERSE_SOURCES, table_path
 from . import inputs
 
 SEED = 42
@@ -45,6 +48,34 @@ def fit_propensity_run(rows: DataFrame, label: str, seed: int = SEED) -> Propens
     return PropensityRun(scored, fit.model, label)
 
 
+def _inputs_fingerprint(spark: SparkSession, data_dir: str) -> int:
+    """Changes with the paths, sizes and times of the files that the models are fitted on; their contents are not read."""
+    paths = [table_path(data_dir, name) for name in (*UNIVERSE_SOURCES, EXPOSURE_LINES)]
+    files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    return files.agg(F.coalesce(F.bit_xor("h"), F.lit(0))).first()[0]
+
+
+def _store_run(spark: SparkSession, data_dir: str, job: str) -> None:
+    """Note which inputs the job's stored tables belong to; written after them, so that a run that broke off is not reported on."""
+    sinks.write_table(spark.createDataFrame([(_inputs_fingerprint(spark, data_dir),)], "inputs bigint"), f"{job}_run")
+
+
+def _report(spark: SparkSession, data_dir: str, job: Callable[[SparkSession, str], DataFrame], name: str) -> DataFrame:
+    """The report ``name`` of the job's last run; the job runs first unless that run had the same inputs."""
+    def at(table: str) -> str:
+        return output_path(spark, "tables", table)
+
+    try:
+        stored = spark.read.parquet(at(f"{job.__name__}_run")).first()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    if stored is None or stored["inputs"] != _inputs_fingerprint(spark, data_dir):
+        job(spark, data_dir)
+    return spark.read.parquet(at(name))
+
+
 def _score_columns(run: PropensityRun) -> DataFrame:
     return run.rows.select(KEY, *ATTRIBUTES, "probability_1", "in_training")
 
@@ -65,12 +96,14 @@ def propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of web-only exposure per household row, stored with its AUC report."""
     run = propensity_run(spark, data_dir, "web_only")
     sinks.write_table(_auc_rows(spark, run), "propensity_auc_report")
-    return sinks.write_table(_score_columns(run), "propensity_scores")
+    scores_table = sinks.write_table(_score_columns(run), "propensity_scores")
+    _store_run(spark, data_dir, "propensity_scores")
+    return scores_table
 
 
 def propensity_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Area under the ROC curve of the fitted score on training and held-out rows."""
-    return _auc_rows(spark, propensity_run(spark, data_dir, "web_only"))
+    """Area under the ROC curve of the stored propensity run, on training and held-out rows."""
+    return _report(spark, data_dir, propensity_scores, "propensity_auc_report")
 
 
 def propensity_any_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +118,14 @@ def propensity_mle_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select(KEY, *ATTRIBUTES, "probability_1")
 
 
+def free_text_propensity(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Probability of web-only exposure, with the property description read as free text."""
+    rows = materialize(_model_rows(spark, data_dir, "web_only").withColumn("in_training", propensity.training_flag(seed)))
+    text = "home_property_type"
+    fitted = freetext.fit(rows.where(F.col("in_training") == 1), "web_only", [a for a in ATTRIBUTES if a != text], text)
+    return freetext.score(fitted, rows).select(KEY, *ATTRIBUTES, "probability_1", "in_training")
+
+
 def index_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency index of each attribute level over the model rows."""
     return features.level_index(_model_rows(spark, data_dir, "web_only"))
@@ -109,11 +150,14 @@ def surrogate_run(spark: SparkSession, data_dir: str, num_trees: int = forest.NU
     return prop, fit_surrogate_run(prop, num_trees, seed)
 
 
-def fit_surrogate_run(prop: PropensityRun, num_trees: int = forest.NUM_TREES, seed: int = SEED) -> SurrogateRun:
+def surrogate_rows(prop: PropensityRun, seed: int = SEED) -> DataFrame:
     names, weights = FOREST_SPLITS
-    rows = prop.rows.select(KEY, *ATTRIBUTES, "probability_1").withColumn(
-        "split", assign_split(seed + 1, [KEY, *ATTRIBUTES], weights, names))
-    rows = materialize(rows)
+    return materialize(prop.rows.select(KEY, *ATTRIBUTES, "probability_1").withColumn(
+        "split", assign_split(seed + 1, [KEY, *ATTRIBUTES], weights, names)))
+
+
+def fit_surrogate_run(prop: PropensityRun, num_trees: int = forest.NUM_TREES, seed: int = SEED) -> SurrogateRun:
+    rows = surrogate_rows(prop, seed)
     model = forest.fit_surrogate(rows.where(F.col("split") == "train"), "probability_1",
                                  NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES, num_trees=num_trees, seed=seed)
     scored = materialize(forest.predict(model, rows))
@@ -123,23 +167,31 @@ def fit_surrogate_run(prop: PropensityRun, num_trees: int = forest.NUM_TREES, se
 def surrogate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest imitation of the propensity score for every row; model, metrics and importance stored."""
     _, run = surrogate_run(spark, data_dir)
-    run.model.write().overwrite().save(output_path(spark, "models", "surrogate_forest"))
+    path = output_path(spark, "models", "surrogate_forest")
+    run.model.write().overwrite().save(path)
     test = run.rows.where(F.col("split") == "test")
     sinks.write_table(forest.regression_metrics(test, "ps", "probability_1"), "surrogate_metrics")
-    sinks.write_table(forest.importances(run.model, ATTRIBUTES), "surrogate_importance")
-    return sinks.write_table(run.rows.select(KEY, *ATTRIBUTES, "split", "ps"), "surrogate_scores")
+    sinks.write_table(forest.importances(path, ATTRIBUTES), "surrogate_importance")
+    scores_table = sinks.write_table(run.rows.select(KEY, *ATTRIBUTES, "split", "ps"), "surrogate_scores")
+    _store_run(spark, data_dir, "surrogate_scores")
+    return scores_table
 
 
 def forest_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Surrogate error against the propensity score on test rows."""
-    _, run = surrogate_run(spark, data_dir)
-    return forest.regression_metrics(run.rows.where(F.col("split") == "test"), "ps", "probability_1")
+    """Error of the stored surrogate forest against the propensity score on test rows."""
+    return _report(spark, data_dir, surrogate_scores, "surrogate_metrics")
 
 
 def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contribution of each attribute to the surrogate forest."""
-    _, run = surrogate_run(spark, data_dir)
-    return forest.importances(run.model, ATTRIBUTES)
+    """Contribution of each attribute to the stored surrogate forest."""
+    return _report(spark, data_dir, surrogate_scores, "surrogate_importance")
+
+
+def forest_out_of_bag_error(spark: SparkSession, data_dir: str, num_trees: int = forest.NUM_TREES, seed: int = SEED) -> DataFrame:
+    """Error of the surrogate forest on training rows by trees that never saw them, beside its error on test rows."""
+    rows = surrogate_rows(propensity_run(spark, data_dir, "web_only", seed), seed)
+    share = F.floor(uniform(seed + 2, [KEY, *ATTRIBUTES]) * forest.SHARES)
+    return forest.out_of_bag_error(rows, "probability_1", share, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES, num_trees, seed=seed)
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,12 +221,13 @@ def score_new_households(spark: SparkSession, data_dir: str, num_trees: int = fo
     """Propensity scores of households that the fitted models have never seen.
 
     Households of the first source are known: both models are fitted on their
-    rows, and the forest is saved. A new session loads it and scores the rows of
+    rows and saved. A new session loads the forest and scores the rows of
     the households that only the second source has. Unseen attribute values are
     scored as the rarest level.
     """
     known = inputs.sources(spark, data_dir)["universe_a"].select(KEY).distinct()
     prop = fit_propensity_run(_model_rows(spark, data_dir, "web_only").join(known, KEY, "left_semi"), "web_only")
+    prop.model.write().overwrite().save(output_path(spark, "models", "known_households_propensity"))
     path = output_path(spark, "models", "known_households_forest")
     fit_surrogate_run(prop, num_trees).model.write().overwrite().save(path)
     new = type_attributes(inputs.universe(spark, data_dir).select(KEY, *ATTRIBUTES)).join(known, KEY, "left_anti")
@@ -192,11 +245,12 @@ def score_feed_surrogate(spark: SparkSession, data_dir: str, num_trees: int = fo
         "split", assign_split(seed, [KEY, *NUMERIC_ATTRIBUTES, "p1"], weights, names)))
     model = forest.fit_surrogate(rows.where(F.col("split") == "train"), "p1", NUMERIC_ATTRIBUTES,
                                  num_trees=num_trees, seed=seed)
-    model.write().overwrite().save(output_path(spark, "models", "score_feed_forest"))
+    path = output_path(spark, "models", "score_feed_forest")
+    model.write().overwrite().save(path)
     scored = materialize(forest.predict(model, rows))
     sinks.write_table(forest.regression_metrics(scored.where(F.col("split") == "test"), "ps", "p1"),
                       "score_feed_surrogate_metrics")
-    sinks.write_table(forest.importances(model, NUMERIC_ATTRIBUTES),
+    sinks.write_table(forest.importances(path, NUMERIC_ATTRIBUTES),
                       "score_feed_surrogate_importance")
     return scored.select(KEY, *NUMERIC_ATTRIBUTES, "p1", "split", "ps")
 

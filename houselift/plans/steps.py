@@ -271,8 +271,8 @@ def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = run.model.transform(features.with_text(run.rows.drop("probability_1")))
     return scored.select(KEY, *ATTRIBUTES, "web_only",
                          vector_to_array("rawPrediction")[1].alias("margin"),
-                         vector_to_array("probability")[0].alias("probability_0"),
-                         vector_to_array("probability")[1].alias("probability_1"),
+                         propensity.bounded(vector_to_array("probability")[0]).alias("probability_0"),
+                         propensity.bounded(vector_to_array("probability")[1]).alias("probability_1"),
                          F.col("prediction").cast("int").alias("prediction"))
 
 

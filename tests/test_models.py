@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -12,7 +13,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from houselift import ATTRIBUTES
-from houselift.operators import features, forest, lift, propensity
+from houselift.operators import features, forest, freetext, lift, propensity
 from houselift.plans import models, visits
 
 from .conftest import data_root
@@ -28,11 +29,6 @@ def test_single_level_fit_is_the_level_rate(spark):
     assert got["d"] == pytest.approx(1 / 2, abs=1e-6)
 
 
-def test_margin_to_probability():
-    # Margin -0.6555784672956375 gives probability 0.341733545822515 for class 1.
-    assert 1 / (1 + math.exp(0.6555784672956375)) == pytest.approx(0.341733545822515, abs=1e-15)
-
-
 def test_level_index_orders_ties_as_text(spark):
     rows = spark.createDataFrame([(2,), (10,), (7,), (7,)], "v int")
     got = {r["level"]: r["level_index"] for r in features.level_index(rows, ["v"]).collect()}
@@ -75,7 +71,7 @@ def test_propensity_mle_full_laws(spark):
         assert ((sep.probability_1 - sep.web_only).abs() <= 1e-4).all()
 
 
-def test_surrogate_forest_laws(spark):
+def test_surrogate_forest_laws(spark, tmp_path):
     d = os.path.join(data_root(), "sf0.01")
     _, run = models.surrogate_run(spark, d, num_trees=40)
     pdf = run.rows.toPandas()
@@ -85,18 +81,19 @@ def test_surrogate_forest_laws(spark):
     test = pdf[pdf.split == "test"]
     rmse = math.sqrt(((test.ps - test.probability_1) ** 2).mean())
     assert rmse < test.probability_1.std(ddof=0)
-    imp = forest.importances(run.model, ATTRIBUTES).toPandas()
+    run.model.save(f"{tmp_path}/forest")
+    imp = forest.importances(f"{tmp_path}/forest", ATTRIBUTES).toPandas()
     assert imp.percentage.sum() == pytest.approx(1.0, abs=1e-9)
     assert imp.scaled_importance.max() == pytest.approx(1.0)
     assert (imp.relative_importance >= 0).all()
 
 
-def test_importance_is_the_total_reduction_of_squared_error(spark):
+def test_importance_is_the_total_reduction_of_squared_error(spark, tmp_path):
     # y depends on a alone: 4 rows of 0 and 12 rows of 1. A split at a removes the whole squared error, 16 * 3/16.
     rows = spark.createDataFrame([(Vectors.dense(float(i >= 4), 5.0), float(i >= 4)) for i in range(16)], ["features", "label"])
     whole = RandomForestRegressor(numTrees=1, bootstrap=False, featureSubsetStrategy="all")
-    model = PipelineModel(stages=[whole.fit(rows)])
-    got = {r["variable"]: r for r in forest.importances(model, ["a", "b"]).collect()}
+    PipelineModel(stages=[whole.fit(rows)]).save(f"{tmp_path}/forest")
+    got = {r["variable"]: r for r in forest.importances(f"{tmp_path}/forest", ["a", "b"]).collect()}
     assert got["a"]["relative_importance"] == pytest.approx(3.0) and got["b"]["relative_importance"] == 0
     assert (got["a"]["scaled_importance"], got["a"]["percentage"], got["b"]["percentage"]) == (1, 1, 0)
 
@@ -201,3 +198,74 @@ def test_propensity_auc_equals_pair_count(spark):
             assert report[name]["auc"] == pytest.approx(wins / (len(pos) * len(neg)), abs=1e-9)
         else:
             assert report[name]["auc"] is None
+
+
+def test_regression_metrics(spark):
+    rows = spark.createDataFrame([(0.5, 0.25, 1.0), (0.0, 0.5, 3.0)], "p double, y double, n double")
+    plain, weighted = (forest.regression_metrics(rows, "p", "y", w).first() for w in (None, "n"))
+    assert (plain["rows"], plain["mse"], plain["mae"]) == (2, 0.15625, 0.375)
+    assert (weighted["rows"], weighted["mse"], weighted["mae"], weighted["mean_residual_deviance"]) == (4, 0.203125, 0.4375, 0.203125)
+    assert weighted["rmse"] == pytest.approx(0.203125 ** 0.5)
+    assert weighted["rmsle"] == pytest.approx((((math.log(1.5) - math.log(1.25)) ** 2 + 3 * math.log(1.5) ** 2) / 4) ** 0.5)
+
+
+def test_out_of_bag_rows_are_judged_by_trees_that_never_saw_them(spark):
+    """The target is noise that only a tree that saw the row can know: in the bag the error would be near 0."""
+    rows = spark.range(3000).select(F.col("id").cast("int").alias("x"), (F.pmod(F.xxhash64("id"), F.lit(2)).cast("double")).alias("y"),
+                                    F.when(F.col("id") % 4 == 0, "test").otherwise("train").alias("split"))
+    share = F.pmod(F.xxhash64("x", F.lit(1)), F.lit(forest.SHARES))
+    got = {r["part"]: r for r in forest.out_of_bag_error(rows, "y", share, ["x"], num_trees=20, max_depth=15).collect()}
+    assert got["out_of_bag"]["rows"] == 2250 and got["test"]["rows"] == 750
+    assert got["out_of_bag"]["mse"] > 0.2 and got["test"]["mse"] > 0.2
+
+
+def test_out_of_bag_error_is_near_the_test_error(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    got = {r["part"]: r for r in models.forest_out_of_bag_error(spark, d, num_trees=50).collect()}
+    inside, test = got["out_of_bag"], got["test"]
+    assert inside["rows"] > 2 * test["rows"] > 0
+    assert inside["mae"] < 2 * test["mae"] and test["mae"] < 2 * inside["mae"]
+
+
+def test_reports_come_from_the_stored_run(spark, tmp_path):
+    """The job runs once for the same inputs, and anew when a file of theirs has changed."""
+    for name in ("universe_a", "universe_b", "exposure_lines"):
+        spark.range(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    runs = []
+
+    def counting_job(spark, data_dir):
+        runs.append(data_dir)
+        models.sinks.write_table(spark.range(len(runs)), "counting_report")
+        models._store_run(spark, data_dir, "counting_job")
+
+    for _ in range(2):
+        assert models._report(spark, str(tmp_path), counting_job, "counting_report").count() == 1
+    spark.range(9).write.mode("append").parquet(f"{tmp_path}/universe_b.parquet")
+    assert models._report(spark, str(tmp_path), counting_job, "counting_report").count() == 2 and len(runs) == 2
+
+
+def test_free_text_propensity_laws(spark):
+    """The fitted probabilities of every frequent level and word add up to its responders."""
+    d = os.path.join(data_root(), "sf0.01")
+    pdf = models.free_text_propensity(spark, d).toPandas()
+    keys = ["household_id", *ATTRIBUTES]
+    label = features.model_rows(models.inputs.flagged(spark, d), "web_only").toPandas()
+    train = pdf[pdf.in_training == 1].merge(label, on=keys)
+    assert len(pdf) == len(label) and pdf.probability_1.between(0, 1).all() and 0.75 < pdf.in_training.mean() < 0.85
+    train["word"] = [sorted({w for w in re.findall(r"[^\W_]+", t.lower())}) for t in train.home_property_type]
+    for frame, c in [(train, a) for a in ATTRIBUTES if a != "home_property_type"] + [(train.explode("word"), "word")]:
+        g = frame.groupby(c).agg(p=("probability_1", "sum"), y=("web_only", "sum"), n=("web_only", "size"))
+        g = g[g.n >= 100]
+        assert len(g) and ((g.p - g.y).abs() <= 0.01 * g.n).all()
+
+
+def test_free_text_with_as_many_words_as_rows(spark):
+    """Every row has words of its own; one word in ten rows tells the label."""
+    told = F.col("id") % 10 == 0
+    rows = spark.range(60_000).select(F.lit("x").alias("level"), (told | (F.xxhash64("id") % 4 == 0)).cast("int").alias("y"),
+                                      F.concat(F.lit("Own"), "id", F.when(told, "-TOLD, ").otherwise(" "), F.lit("other"), F.col("id") + 1).alias("text"))
+    fitted = freetext.fit(rows, "y", ["level"], "text")
+    assert len(fitted.frequent) < 200 and fitted.model.stages[-1].numFeatures < 200
+    new = spark.createDataFrame([("x", "told unseen"), ("x", "unseen. TOLD told"), ("x", "unseen"), ("new", ""), ("x", None)], "level string, text string")
+    p = [r["probability_1"] for r in freetext.score(fitted, new).collect()]
+    assert p[0] == p[1] > 0.99 and p[2] < 0.5 and all(0 <= x <= 1 for x in p)

@@ -7,9 +7,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from houselift import FEEDS
+from houselift import ATTRIBUTES, FEEDS
 from houselift.operators import exposure, scores
 from houselift.functions import parsing
+from houselift.plans import audience, incremental
 from houselift.session import output_path
 from houselift.sources import sinks
 from houselift.streaming import jobs, upserts
@@ -43,6 +44,27 @@ def test_merge_takes_late_days_and_late_rows(spark):
     assert run(rows) == {"A", "B", "C", "D"}
 
 
+def test_a_delivery_rewrites_only_the_buckets_of_its_households(spark, tmp_path):
+    rows = [(f"H{i}", "1", "2", "1", "1", "O", "SFDU") for i in range(500)]
+    columns = ["household_id", *ATTRIBUTES]
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/universe_a.parquet")
+    spark.createDataFrame(rows[:1], columns).write.parquet(f"{tmp_path}/universe_b.parquet")
+
+    def deliver(*lines):
+        spark.createDataFrame([(f, "f", i, x, at) for i, (f, x, at) in enumerate(lines)], "feed string, file_name string, line_no bigint, line string, received_at timestamp") \
+            .coalesce(1).write.mode("append").parquet(f"{tmp_path}/exposure_lines.parquet")
+        got = incremental.exposure_upsert(spark, str(tmp_path))
+        assert sorted(got.collect()) == sorted(audience.exposure_flags(spark, str(tmp_path)).collect())
+        return upserts._log(spark, incremental._store(spark, "exposure_upsert", str(tmp_path))).orderBy("version").collect()
+
+    first = deliver(*[_line(f"H{i}", FEEDS[i % 3], 1) for i in range(0, 500, 7)])
+    second = deliver(_line("H1", FEEDS[1], 1), _line("nobody", FEEDS[1], 2))
+    assert len(first) == 1 and len(first[0]["buckets"]) == first[0]["n_buckets"] == 16
+    assert len(second) == 2 and 1 <= len(second[1]["buckets"]) <= 2 and len(second[1]["files"]) == 1
+    incremental.exposure_upsert(spark, str(tmp_path))
+    assert upserts._log(spark, incremental._store(spark, "exposure_upsert", str(tmp_path))).count() == 2  # nothing new, nothing written
+
+
 def test_closed_day_counts_visits_from_files_out_of_order(spark):
     state = output_path(spark, "streams", uuid.uuid4().hex)
     schema = "household_id string, visit_start timestamp, visit_duration_minutes double, market string, site_id bigint, source string, received_at timestamp"

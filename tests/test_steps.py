@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
@@ -101,3 +102,52 @@ def test_flags_from_delivered_folders(spark, tmp_path):
     (tmp_path / FEEDS[1] / "part-0").rename(tmp_path / FEEDS[1] / "late")
     with pytest.raises(AnalysisException):
         audience.exposure_from_folders(universe, folders)
+
+
+@pytest.fixture(scope="module")
+def small(spark, tmp_path_factory):
+    """A few made-up rows of each table, with repeats, gaps and malformed lines."""
+    folder = str(tmp_path_factory.mktemp("small"))
+    full, gap = ("A", " 5 ", "2", "1", "1", "O", "SFDU"), ("B", None, "2", "1", "1", "O", "SFDU")
+    universe = [KEY, *ATTRIBUTES]
+    extra = f"{', '.join(f'{c} string' for c in universe)}, other string"
+    spark.createDataFrame([(*full, "x"), (*full, "x"), (*gap, "x")], extra).write.parquet(f"{folder}/universe_a.parquet")
+    spark.createDataFrame([(*full, "y"), ("C", "1", "1", "1", "0", "", "MFDU", "y")], extra).write.parquet(f"{folder}/universe_b.parquet")
+    lines = [("tv_only", "A|M|t|t"), ("tv_only", "A|N|t|t"), ("web_only", "A|M|t|t"), ("web_only", "|M|t|t"), ("web_only", "C|M|t"), ("tv_and_web", "")]
+    spark.createDataFrame([(f, "f", i, x, None) for i, (f, x) in enumerate(lines)],
+                          "feed string, file_name string, line_no bigint, line string, received_at timestamp").write.parquet(f"{folder}/exposure_lines.parquet")
+    spark.createDataFrame([(h, None, m, "M", None, "app", None) for h, m in (("A", 30.0), ("A", 30.0), ("C", 1.0))],
+                          "household_id string, visit_start timestamp, visit_duration_minutes double, market string, site_id bigint, source string, received_at timestamp") \
+        .write.parquet(f"{folder}/visits.parquet")
+    scored = ["A|5|2|1|1|1|0|0|1|1|0.2|0.8", "A|5|2|1|1|1|0|0|1|1|0.2|0.8", "B||2|1|1|0|0|0|0|0|0.9|0.1", "short|line"]
+    spark.createDataFrame([("f", i, x) for i, x in enumerate(scored)], "file_name string, line_no bigint, line string").write.parquet(f"{folder}/score_lines.parquet")
+    return folder
+
+
+A = ("A", " 5 ", "2", "1", "1", "O", "SFDU")
+B = ("B", None, "2", "1", "1", "O", "SFDU")
+C = ("C", "1", "1", "1", "0", "", "MFDU")
+
+
+@pytest.mark.parametrize("step, columns, want", [
+    (steps.table_scan, [KEY, *ATTRIBUTES], [A, A, B]),
+    (steps.project, [KEY, *ATTRIBUTES], [A, C]),
+    (steps.temp_view_sql, [KEY, *ATTRIBUTES], [A, A, A, C]),
+    (steps.not_null_filter, [KEY, *ATTRIBUTES], [A, A, A, C]),
+    (steps.distinct_rows, [KEY, *ATTRIBUTES], [A, B, C]),
+    (steps.drop_columns, [KEY, *ATTRIBUTES, "exposed"], [(*A, 1), (*C, 0)]),
+    (steps.rename_columns, ["visitor_id"], [("A",), ("C",)]),
+    (steps.distinct_keys, ["feed", KEY], [("tv_only", "A"), ("web_only", "A")]),
+    (steps.literal_flag, ["feed", KEY, "flag"], [("tv_only", "A", 1), ("web_only", "A", 1)]),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_single_steps_on_known_rows(spark, small, step, columns, want):
+    got = step(spark, small)
+    assert got.columns == columns and _rows(got, columns) == want
+
+
+def test_predictions_return_to_their_own_rows(spark, small):
+    rows = steps.row_id(spark, small).collect()
+    values = {"A": "A 5 2 1 1 1 0 0 1 1 0.2 0.8", "B": "B \0 2 1 1 0 0 0 0 0 0.9 0.1"}
+    assert {r[KEY]: r["row_id"] for r in rows} == {h: hashlib.md5(v.replace(" ", "\1").encode()).hexdigest() for h, v in values.items()}
+    joined = steps.prediction_outer_join(spark, small)
+    assert _rows(joined, [KEY, "estimated_hh_income", "number_adults", "predict", "p1"]) == [("A", 5, 1, 1, 0.8), ("B", None, 1, 0, 0.1)]
