@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from houselift.llm.tables import stored, table
+from houselift.llm.tables import stored, table, unused
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -71,9 +71,10 @@ def mixed(docs: DataFrame, seed: int = 0) -> DataFrame:
     Equal rows draw alike. An empty table stays empty.
     """
     names = docs.columns
-    rates = stored(source_targets(docs.select(F.col("source"), text_size(F.col("text")).alias("size")))).select(F.col("source").alias("__source"), F.col("rate").alias("__rate"))
-    return (docs.join(rates, F.col("source").eqNullSafe(F.col("__source")))
-            .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies(F.col("__rate"), draw_key(), seed=seed))))
+    source, rate, copy = unused(docs, "of_source", "rate", "copy")
+    rates = stored(source_targets(docs.select(F.col("source"), text_size(F.col("text")).alias("size")))).select(F.col("source").alias(source), F.col("rate").alias(rate))
+    return (docs.join(rates, F.col("source").eqNullSafe(F.col(source)))
+            .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies(F.col(rate), draw_key(), seed=seed))))
             .select(*names))
 
 

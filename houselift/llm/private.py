@@ -1,9 +1,10 @@
 """Personal data in texts: identifiers by pattern, and terms that give an identifier away.
 
-Email addresses, IP addresses, card and phone numbers are found by pattern. The
-documents that hold an identifier and a term are counted over the corpus: a term whose
-presence gives away most of the information in an identifier (their pointwise mutual
-information over the identifier's own information) discloses it. Such terms are
+Email addresses, IP addresses, card and phone numbers are found by pattern. Terms are the
+words beside them that are written like a name or a code: with a capital letter, a digit, or in
+a script without small letters. The documents that hold an identifier and a term are counted over
+the corpus: a term whose presence gives away most of the information in an identifier (their pointwise
+mutual information over the identifier's own information) discloses it. Such terms are
 generalised wherever they occur, or removed where they give away nearly everything.
 """
 
@@ -11,20 +12,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselift.llm.tables import stored, table, text_fingerprint
+from houselift.llm.tables import stored, table, text_fingerprint, unused
 from houselift.llm.words import LETTERS, Texts, blocks, mix
 
 #: kinds in the order in which they are listed at one place
 KINDS = ("email", "ip", "card", "phone", "term")
 UNSEEN = 0.5  # documents in which an identifier is taken to occur without the term, besides those counted
-SCREEN_BITS = 24  # terms are screened by a table of 2**24 bits, whatever the size of the corpus
-GENERALISE, REMOVE = 0.6, 0.9
+GENERALISE, REMOVE = 0.65, 0.9  # an identifier of one document is disclosed only by what no other document holds
+SLICE = 4_000_000  # terms that are sought in one pass over the texts: 32 MB
 SPAN = "struct<kind: int, start: bigint, end: bigint>"
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -59,7 +61,7 @@ def _is_card(digits: str) -> bool:
 def identifiers(text: str) -> list[tuple[int, int, int]]:
     """start, kind and end (code points, end exclusive) of each identifier of a text, in order."""
     found = [(a, 0, b) for a, b in _emails(text)]
-    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or "0") <= 255 for p in m[0].split("."))]
     found += [(m.start(), 2, m.end()) for m in _CARD.finditer(text) if m.end() - m.start() >= 14 and _is_card(m[0].replace(" ", "").replace("-", ""))]
     if "+" in text:
         found += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 10 <= sum(map(str.isdigit, m[0])) <= 15]
@@ -79,24 +81,32 @@ def _words(text: str, found: list[tuple[int, int, int]]) -> tuple[np.ndarray, np
     return np.array(entities, np.uint64), words[free], starts[free], ends[free]
 
 
+OCCURRENCE = "array<struct<term: bigint, start: bigint, end: bigint>>"
+
+
 def _identified(docs: DataFrame) -> DataFrame:
-    """The identifiers of each row; for rows that have any, also the different identifiers and terms as hashes."""
+    """The identifiers of each row; for rows that have any, also the different identifiers as hashes, and each place of a term."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             spans, entities, terms = [], [], []
             for text in batch.column("text").to_pylist():
                 found = identifiers(text) if text else []
                 spans.append([{"kind": k, "start": a, "end": b} for a, k, b in found])
-                held, words = _words(text, found)[:2] if found else (np.zeros(0, np.uint64),) * 2
+                held, places = np.zeros(0, np.uint64), []
+                if found:
+                    held, words, starts, ends = _words(text, found)
+                    named = np.array([not (w.isalpha() and w.islower()) for w in map(text.__getitem__, map(slice, starts.tolist(), ends.tolist()))], bool)
+                    chosen = np.isin(words, words[named])
+                    places = [{"term": t, "start": a, "end": b} for t, a, b in zip(*(x[chosen].astype(np.int64).tolist() for x in (words.view(np.int64), starts, ends)))]
                 entities.append(np.unique(held).view(np.int64))
-                terms.append(np.unique(words).view(np.int64))
+                terms.append(places)
             columns = [batch.column(c) for c in ("row", "doc_id", "fingerprint")]
-            kind = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())]))
-            hashes = pa.list_(pa.int64())
-            yield pa.record_batch([*columns, pa.array(spans, kind), pa.array(entities, hashes), pa.array(terms, hashes)], ["row", "doc_id", "fingerprint", "spans", "entities", "terms"])
+            kinds = [pa.list_(pa.struct([(c, pa.int32() if c == "kind" else pa.int64()) for c in names])) for names in (("kind", "start", "end"), ("term", "start", "end"))]
+            yield pa.record_batch([*columns, pa.array(spans, kinds[0]), pa.array(entities, pa.list_(pa.int64())), pa.array(terms, kinds[1])],
+                                  ["row", "doc_id", "fingerprint", "spans", "entities", "terms"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"), text_fingerprint(docs).alias("fingerprint"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, f"row bigint, doc_id bigint, fingerprint bigint, spans array<{SPAN}>, entities array<bigint>, terms array<bigint>")
+    return rows.mapInArrow(run, f"row bigint, doc_id bigint, fingerprint bigint, spans array<{SPAN}>, entities array<bigint>, terms {OCCURRENCE}")
 
 
 def _document_counts(docs: DataFrame) -> DataFrame:
@@ -123,71 +133,79 @@ def _document_counts(docs: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """term and disclosure: the largest share (0 to 1) of an identifier's information that the term gives.
+    """term, disclosure and elsewhere: the largest share (0 to 1) of an identifier's information that the term gives.
 
     The share counts as far as the identifier's documents hold the term; UNSEEN keeps a
     term that met a rare identifier once from counting as certain. Copies of a document
-    with identifiers count once.
+    with identifiers count once. A term is `elsewhere` too if documents without its identifiers may hold it.
+    Without identifiers there are no terms.
     """
     holding = found.where(F.size("entities") > 0)
-    texts = stored(holding.select("fingerprint", "entities", "terms").dropDuplicates(["fingerprint"]))
+    texts = stored(holding.select("fingerprint", "entities", F.array_distinct("terms.term").alias("terms")).dropDuplicates(["fingerprint"]))
     n = F.lit(float(max(found.count() - holding.count() + texts.count(), 2)))
+    terms = texts.select("fingerprint", F.explode("terms").alias("term"))
+    known = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n_known"))
     # documents that hold a term: all, less the further copies of those with identifiers
     repeated = holding.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     surplus = texts.join(repeated, "fingerprint").select(F.explode("terms").alias("term"), (1 - F.col("copies")).alias("n"))
-    terms = texts.select("fingerprint", F.explode("terms").alias("term"))
-    frequency = (_document_counts(docs).join(terms.select("term").distinct(), "term", "left_semi").unionByName(surplus)
-                 .groupBy("term").agg(F.sum("n").alias("n_term")))
     # identifiers that the same documents hold are alike to every term
-    held = texts.select("fingerprint", F.explode("entities").alias("entity"))
-    alike = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("fingerprint")).alias("alike"))
+    held = stored(texts.select("fingerprint", F.explode("entities").alias("entity")))
+    alike = stored(held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("fingerprint")).alias("alike")))
     present = held.join(alike, "entity").select("fingerprint", "alike", "n_entity").distinct()
     information = F.log(F.greatest(n / F.col("n_entity"), F.lit(1.0001)))
-    # a term too common to disclose the identifier, even if all its documents held the term, is left out early
-    met = (terms.join(frequency, "term").join(present, "fingerprint").where(F.log(n / F.col("n_term")) >= GENERALISE * information - 1e-9)
+    enough = F.log(n / F.col("n_term")) >= GENERALISE * information - 1e-9
+    # a term too common to disclose even the most frequent identifier is left out before it meets any
+    most = alike.agg(F.coalesce(F.max("n_entity"), F.lit(1)).alias("n_entity")).first()[0]
+    frequency = stored(_document_counts(docs).join(known.select("term"), "term", "left_semi").unionByName(surplus)
+                       .groupBy("term").agg(F.sum("n").alias("n_term")).withColumn("n_entity", F.lit(most)).where(enough).drop("n_entity"))
+    met = (terms.join(frequency, "term").join(present, "fingerprint").where(enough)
            .groupBy("alike", "n_entity", "term", "n_term").agg(F.count(F.lit(1)).alias("n_both")))
     share = F.least(F.log(F.col("n_both") * n / (F.col("n_entity") * F.greatest("n_term", "n_both"))) / information, F.lit(1.0))
     return (met.withColumn("disclosure", share * F.col("n_both") / (F.col("n_entity") + UNSEEN)).where(F.col("disclosure") >= GENERALISE)
-            .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure"), F.max("n_term").alias("n_term"))
+            .join(known, "term").select("term", "disclosure", (F.col("n_term") > F.col("n_known")).alias("elsewhere")))
 
 
-def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """fingerprint, term, start and end of the words outside identifiers that may be among the terms; no term is missed."""
-    place = F.col("term").bitwiseAND(2**SCREEN_BITS - 1)
-    cells = (terms.select(F.shiftright(place, 3).alias("cell"), F.pow(F.lit(2), place.bitwiseAND(7)).cast("int").alias("bit"))
-             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow())
-    screen = np.zeros(2**SCREEN_BITS // 8, np.uint8)
-    screen[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy()
+def _occurrences(docs: DataFrame, terms: DataFrame, most: int = SLICE) -> DataFrame | None:
+    """fingerprint, term, start and end of each place outside identifiers where one of the terms stands.
 
-    def passes(words: np.ndarray) -> np.ndarray:
-        at = words & np.uint64(2**SCREEN_BITS - 1)
-        return (screen[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    The terms are sought in slices of about `most`, each in a pass of its own over the texts, so what a task
+    holds doesn't grow with them. None without terms.
+    """
+    def seek(sought: np.ndarray) -> DataFrame:
+        def among(words: np.ndarray) -> np.ndarray:
+            return sought[np.minimum(np.searchsorted(sought, words), len(sought) - 1)] == words
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            t = Texts(batch.column("text"), LETTERS)
-            some = np.unique(t.row_of_word()[passes(t.word_hashes(folded=True))])
-            for row in some.tolist():
-                text = batch.column("text")[row].as_py()
-                _, words, starts, ends = _words(text, identifiers(text))
-                hit = passes(words)
-                yield pa.record_batch({"fingerprint": pa.array(np.full(hit.sum(), batch.column("fingerprint")[row].as_py(), np.int64)),
-                                       "term": words[hit].view(np.int64), "start": starts[hit].astype(np.int64), "end": ends[hit].astype(np.int64)})
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in blocks(batches):
+                t = Texts(batch.column("text"), LETTERS)
+                for row in np.unique(t.row_of_word()[among(t.word_hashes(folded=True))]).tolist():
+                    text = batch.column("text")[row].as_py()
+                    _, words, starts, ends = _words(text, identifiers(text))
+                    hit = among(words)
+                    yield pa.record_batch({"fingerprint": pa.array(np.full(hit.sum(), batch.column("fingerprint")[row].as_py(), np.int64)),
+                                           "term": words[hit].view(np.int64), "start": starts[hit].astype(np.int64), "end": ends[hit].astype(np.int64)})
+
+        return docs.select(text_fingerprint(docs).alias("fingerprint"), F.col("text").cast("string")).mapInArrow(run, "fingerprint bigint, term bigint, start bigint, end bigint")
 
-    return docs.select(text_fingerprint(docs).alias("fingerprint"), F.col("text").cast("string")).mapInArrow(run, "fingerprint bigint, term bigint, start bigint, end bigint")
+    slices = -(-terms.count() // most)
+    parts = [terms.where(F.pmod("term", F.lit(slices)) == k).select("term").toArrow().column(0).to_numpy().view(np.uint64) for k in range(slices)]
+    return reduce(DataFrame.unionByName, [seek(np.sort(p)) for p in parts if len(p)]) if slices else None
 
 
 def find_private(docs: DataFrame) -> DataFrame:
     """One row for each row of `docs`: doc_id, fingerprint and findings (kind, start, end, disclosure).
 
     Identifiers have disclosure 1. Places are code points, the end exclusive. A null
-    or empty text has no findings; repeated rows are reported one by one.
+    or empty text has no findings; repeated rows are reported one by one. An empty table gives no rows.
     """
     found = stored(_identified(docs))
     disclosing = stored(disclosing_terms(found, docs))
-    marked = (_occurrences(docs, disclosing).join(disclosing, "term")
-              .groupBy("fingerprint", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-              .groupBy("fingerprint").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure")).alias("more")))
+    places = found.where(F.size("terms") > 0).dropDuplicates(["fingerprint"]).select("fingerprint", F.inline("terms"))
+    others = _occurrences(docs, disclosing.where("elsewhere"))
+    marked = stored((places if others is None else places.unionByName(others)).join(disclosing, "term")
+                    .groupBy("fingerprint", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+                    .groupBy("fingerprint").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end", "disclosure")).alias("more")))
     base = F.transform("spans", lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"), F.lit(1.0).alias("disclosure")))
     return (found.select("doc_id", "fingerprint", base.alias("base")).join(marked, "fingerprint", "left")
             .select("doc_id", "fingerprint", F.array_sort(F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more"))).alias("findings")))
@@ -211,10 +229,14 @@ def _replaced(text: str | None, findings: list | None) -> str | None:
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
-    """The documents with identifiers replaced by their kind, and disclosing terms generalised or removed."""
-    findings = find_private(docs).where(F.size("findings") > 0).dropDuplicates(["doc_id", "fingerprint"]).toDF("__id", "__print", "__findings")
-    joined = docs.withColumn("__own", text_fingerprint(docs)).join(findings, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__own") == F.col("__print")), "left")
-    return joined.withColumn("text", F.udf(_replaced, "string")("text", "__findings")).select(*docs.columns)
+    """The documents with identifiers replaced by their kind, and disclosing terms generalised or removed.
+
+    All rows and columns stay, repeated rows too. Null and empty texts, and texts without findings, are unchanged.
+    """
+    own, name, text_print, found = unused(docs, "own", "id", "print", "findings")
+    findings = find_private(docs).where(F.size("findings") > 0).dropDuplicates(["doc_id", "fingerprint"]).toDF(name, text_print, found)
+    joined = docs.withColumn(own, text_fingerprint(docs)).join(findings, F.col("doc_id").eqNullSafe(F.col(name)) & (F.col(own) == F.col(text_print)), "left")
+    return joined.withColumn("text", F.udf(_replaced, "string")("text", found)).select(*docs.columns)
 
 
 def spelled(findings: Column) -> Column:
@@ -232,4 +254,5 @@ def document_private(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_private(table(spark, data_dir, "documents"))
     n = [count_of(F.col("findings"), k).alias(f"n_{name}") for k, name in enumerate(KINDS)]
     base = F.filter("findings", lambda x: x["kind"] < KINDS.index("term"))
-    return found.select("doc_id", *n[:-1], F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("findings")).alias("spans"), n[-1])
+    return found.select("doc_id", *n[:-1], F.sha2(spelled(base), 256).alias("base_sha256"), spelled(F.col("findings")).alias("spans"), n[-1],
+                        F.size("findings").cast("bigint").alias("n_private"))

@@ -26,12 +26,23 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores before it as it takes to differ from the columns of `docs`, whatever their case."""
+    taken, out = {c.lower() for c in docs.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        out.append(name)
+    return out
+
+
 def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of `docs`, with all its columns, for each doc_id and text fingerprint in `chosen`."""
-    key = {"__id": F.col("doc_id"), "__print": text_fingerprint(docs)}
-    picked = chosen.select(F.col("doc_id").alias("__picked"), F.col("fingerprint").alias("__wanted"))
-    return (docs.withColumns(key).join(picked, F.col("__id").eqNullSafe(F.col("__picked")) & (F.col("__print") == F.col("__wanted")))
-            .dropDuplicates(list(key)).select(*docs.columns))
+    own, own_print, picked, picked_print = unused(docs, "id", "print", "picked", "picked_print")
+    wanted = chosen.select(F.col("doc_id").alias(picked), F.col("fingerprint").alias(picked_print))
+    return (docs.withColumns({own: F.col("doc_id"), own_print: text_fingerprint(docs)})
+            .join(wanted, F.col(own).eqNullSafe(F.col(picked)) & (F.col(own_print) == F.col(picked_print)))
+            .dropDuplicates([own, own_print]).select(*docs.columns))
 
 
 def text_fingerprint(docs: DataFrame) -> Column:
