@@ -110,6 +110,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The encoder of this Python process."""
-    return Encoder(path)
+def encoder(path: str, most: int = 800_000) -> Encoder:
+    """The encoder of this Python process; `most`: the words that it remembers."""
+    return Encoder(path, most)
