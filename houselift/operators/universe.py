@@ -115,3 +115,33 @@ def source_overlap(a: DataFrame, b: DataFrame, universe: DataFrame) -> DataFrame
     return counts.select(F.expr(
         "stack(3, 'a_only', a_only_h, a_only_u, 'b_only', b_only_h, b_only_u, "
         "'both', both_h, both_u) as (membership, households, in_universe)"))
+
+
+def household_master(sources: dict[str, DataFrame]) -> DataFrame:
+    """One record per household: each attribute takes the value that most of its differing rows hold.
+
+    Codes are compared without outer spaces and in upper case; empty ones count as missing. Among values held
+    by equally many rows, those of the first source go first, then the smallest. ``conflicts`` counts the attributes with
+    several values. Values are counted per household and attribute, so no household's rows are held together.
+    """
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    first = next(iter(sources))
+
+    def value(a: str) -> Column:
+        if a in NUMERIC_ATTRIBUTES:
+            return F.struct(int_from_text(a).alias("number"), F.lit(None).cast("string").alias("code"))
+        code = F.translate(F.trim(F.col(a)), letters, letters.upper())
+        return F.struct(F.lit(None).cast("int").alias("number"), F.when(code != "", code).alias("code"))
+
+    rows = tagged_sources(sources).select(KEY, "source", *[value(a).alias(a) for a in ATTRIBUTES]).distinct()
+    pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in ATTRIBUTES])
+    held = (rows.select(KEY, "source", F.inline(pairs)).groupBy(KEY, "attribute", "value")
+            .agg(F.count(F.lit(1)).alias("n"), F.max(F.col("source") == first).alias("in_first")))
+    known = F.col("value.number").isNotNull() | F.col("value.code").isNotNull()
+    # the smallest is the best: most rows, then the first source, then the value itself
+    rank = F.struct((-F.col("n")).alias("n"), (~F.col("in_first")).alias("later"), "value")
+    best = held.groupBy(KEY).agg(
+        *[F.min(F.when(known & (F.col("attribute") == a), rank))["value"].alias(a) for a in ATTRIBUTES],
+        *[(F.count_if(known & (F.col("attribute") == a)) > 1).cast("bigint").alias(f"_{a}") for a in ATTRIBUTES])
+    return best.select(KEY, *[F.col(a)["number" if a in NUMERIC_ATTRIBUTES else "code"].alias(a) for a in ATTRIBUTES],
+                       sum((F.col(f"_{a}") for a in ATTRIBUTES), F.lit(0).cast("bigint")).alias("conflicts"))

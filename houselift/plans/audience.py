@@ -26,6 +26,11 @@ def household_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_table(inputs.universe(spark, data_dir), UNIVERSE_TABLE)
 
 
+def household_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per household with its sources' disagreements settled, stored as a table."""
+    return sinks.write_table(uni.household_master(inputs.sources(spark, data_dir)), "household_master")
+
+
 def exposure_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feed exposure flags of every universe row, stored as a table and as CSV."""
     stored = sinks.write_table(inputs.flagged(spark, data_dir), EXPOSURE_TABLE)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import ATTRIBUTES, KEY
+from ..functions.hashing import assign_split
 from ..operators import features, propensity, scores, tracking
 from ..operators.lift import resampled_lift
-from ..operators.response import naive_lift, responders
+from ..operators.response import SPLIT_NAMES, SPLIT_WEIGHTS, naive_lift, responders
 from ..session import materialize
 from ..sources import sinks
 from . import inputs
@@ -65,3 +66,23 @@ def campaign_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exposed households, responses and lift as known at the end of each week."""
     arrived = tracking.arrivals(inputs.exposure_lines(spark, data_dir), inputs.visits(spark, data_dir))
     return tracking.weekly_state(inputs.universe(spark, data_dir), arrived)
+
+
+def household_uplift(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Each household's chance of a store visit with and without exposure, and the difference.
+
+    One model is fitted on exposed training rows and one on unexposed ones; both score every row. The scores are stored
+    as a table, and the area under the ROC curve of each model on its own group's test rows as another.
+    """
+    labelled = inputs.labelled(spark, data_dir).select(KEY, *ATTRIBUTES, "exposed", "response").dropna(subset=ATTRIBUTES).distinct()
+    rows = materialize(labelled.withColumn("split", assign_split(seed, [KEY, *ATTRIBUTES], SPLIT_WEIGHTS, SPLIT_NAMES)))
+    scored = rows
+    for exposed, name in ((1, "response_if_exposed"), (0, "response_if_unexposed")):
+        train = rows.where((F.col("split") == "train") & (F.col("exposed") == exposed))
+        scored = propensity.score(propensity.fit_propensity(rows, "response", train=train), scored, name)
+    stored = sinks.write_table(scored.withColumn("uplift", F.col("response_if_exposed") - F.col("response_if_unexposed")), "household_uplift")
+    own = F.when(F.col("exposed") == 1, F.col("response_if_exposed")).otherwise(F.col("response_if_unexposed"))
+    areas = scores.exact_auc_by(stored.where(F.col("split") == "test").withColumn("own", own), "own", "response", "exposed")
+    report = [(e, p + n, auc) for e, (p, n, auc) in sorted(areas.items())]
+    sinks.write_table(spark.createDataFrame(report, "exposed int, rows bigint, auc double"), "household_uplift_auc")
+    return stored

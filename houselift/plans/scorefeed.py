@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from .. import KEY
 from ..operators import matching, response, scores
+from ..operators.lift import resampled_lift
 from ..session import materialize
 from ..sources import feeds, sinks
 from . import inputs
@@ -94,20 +95,36 @@ def propensity_matching(spark: SparkSession, data_dir: str, caliper: float = CAL
     return _pairs(_kept(spark, data_dir), caliper)
 
 
+def _matched_sets(spark: SparkSession, data_dir: str, kept: DataFrame, caliper: float) -> DataFrame:
+    """One row per control with its pairs and the responses of both sides."""
+    r = _responders(spark, data_dir).withColumn("_r", F.lit(1))
+    answered = _pairs(kept, caliper).join(r.withColumnRenamed(KEY, "exposed_household_id"), "exposed_household_id", "left") \
+        .withColumn("response", F.coalesce("_r", F.lit(0)))
+    return scores.matched_sets(answered, r.select(KEY), "control_household_id")
+
+
+def _lift() -> F.Column:
+    return F.when((F.col("control_rate") != 0) & (F.col("pairs") > 0),
+                  (F.col("exposed_rate") - F.col("control_rate")) / F.col("control_rate"))
+
+
 def matched_lift(spark: SparkSession, data_dir: str, caliper: float = CALIPER) -> DataFrame:
     """Lift of exposed households over their score-matched controls."""
     kept = _kept(spark, data_dir)
-    pairs = _pairs(kept, caliper)
-    r = _responders(spark, data_dir).withColumn("_r", F.lit(1))
-    answered = pairs.join(r.withColumnRenamed(KEY, "exposed_household_id"), "exposed_household_id", "left") \
-        .withColumn("response", F.coalesce("_r", F.lit(0)))
-    sets = scores.matched_sets(answered, r.select(KEY), "control_household_id")
-    one = scores.matched_rates(sets)
+    one = scores.matched_rates(_matched_sets(spark, data_dir, kept, caliper))
     exposed_rows = kept.where(F.col("exposurestatus") == 1).select(F.count(F.lit(1))).scalar()
-    lift = F.when((F.col("control_rate") != 0) & (F.col("pairs") > 0),
-                  (F.col("exposed_rate") - F.col("control_rate")) / F.col("control_rate"))
     return one.select("pairs", (exposed_rows - F.col("pairs")).alias("unmatched"),
-                      "exposed_rate", "control_rate", lift.alias("lift"))
+                      "exposed_rate", "control_rate", _lift().alias("lift"))
+
+
+def matched_lift_interval(spark: SparkSession, data_dir: str, caliper: float = CALIPER, draws: int = 5000, seed: int = 7) -> DataFrame:
+    """The matched lift with bootstrap intervals that draw each control with all its pairs, one row."""
+    sets = materialize(_matched_sets(spark, data_dir, _kept(spark, data_dir), caliper))
+    drawn = resampled_lift(sets, draws, seed).agg(F.avg("lift").alias("average"), F.percentile("lift", [0.025, 0.975, 0.05, 0.95]).alias("ends"))
+    ends = drawn.select("ends").scalar()
+    return scores.matched_rates(sets).select(
+        "pairs", sets.select(F.count(F.lit(1))).scalar().alias("controls"), _lift().alias("lift"), drawn.select("average").scalar().alias("average"),
+        *[ends[i].alias(name) for i, name in enumerate(("lo95", "hi95", "lo90", "hi90"))])
 
 
 def greedy_matching_blocked(spark: SparkSession, data_dir: str) -> DataFrame:

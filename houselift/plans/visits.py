@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import ATTRIBUTES, FEEDS, KEY
-from ..operators import exposure, response
+from ..operators import exposure, response, trips
+from ..operators.eventstudy import event_study
 from ..operators.models import class_weights
 from ..operators.universe import complete_cases, union_sources
 from ..functions.parsing import fields
@@ -51,6 +52,11 @@ def market_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.market_weekly(inputs.visits(spark, data_dir), inputs.markets(spark, data_dir))
 
 
+def store_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store trips joined from overlapping sightings by wifi, app and till."""
+    return trips.store_trips(inputs.visits(spark, data_dir))
+
+
 def household_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit totals for every universe household."""
     return response.household_visits(inputs.universe(spark, data_dir), inputs.visits(spark, data_dir))
@@ -62,6 +68,12 @@ def time_to_first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.time_to_first_visit(span, inputs.visits(spark, data_dir))
 
 
+def visit_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly visit rates around the first exposure, against unexposed households on the same dates."""
+    span = exposure.household_span(inputs.exposure_scan(spark, data_dir))
+    return event_study(inputs.universe(spark, data_dir), span, inputs.visits(spark, data_dir))
+
+
 def late_visit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit rows arriving more than 48 hours after the visit, per arrival day and source."""
     return response.late_arrivals(inputs.visits(spark, data_dir), 48.0)

@@ -45,17 +45,18 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder; set from the session configuration.
 
-    ``spark.checkpoint.dir`` names the cluster's shared folder. Only when
-    nothing is configured does the job fall back to a folder under its own
-    output root (the case of local runs and tests).
+    ``spark.checkpoint.dir`` names the cluster's shared folder. A local session without
+    it uses a folder under its own output root; elsewhere that folder might be one
+    machine's own, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or output_path(spark, "_checkpoints")
-    sc.setCheckpointDir(target)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
+    sc.setCheckpointDir(configured or output_path(spark, "_checkpoints"))
     return sc.getCheckpointDir()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from houselift import ATTRIBUTES
 from houselift.operators import features, forest, freetext, lift, propensity
-from houselift.plans import models, visits
+from houselift.plans import campaign, models, visits
 
 from .conftest import data_root
 
@@ -269,3 +269,19 @@ def test_free_text_with_as_many_words_as_rows(spark):
     new = spark.createDataFrame([("x", "told unseen"), ("x", "unseen. TOLD told"), ("x", "unseen"), ("new", ""), ("x", None)], "level string, text string")
     p = [r["probability_1"] for r in freetext.score(fitted, new).collect()]
     assert p[0] == p[1] > 0.99 and p[2] < 0.5 and all(0 <= x <= 1 for x in p)
+
+
+def test_household_uplift_laws(spark):
+    d = os.path.join(data_root(), "sf0.01")
+    pdf = campaign.household_uplift(spark, d).toPandas()
+    assert len(pdf) == visits.inputs.labelled(spark, d).dropna(subset=ATTRIBUTES).drop("split").distinct().count()
+    assert (pdf.uplift == pdf.response_if_exposed - pdf.response_if_unexposed).all()
+    for exposed, name in ((1, "response_if_exposed"), (0, "response_if_unexposed")):
+        assert pdf[name].between(0, 1).all() and pdf.groupby(ATTRIBUTES)[name].nunique().max() == 1
+        train = pdf[(pdf.split == "train") & (pdf.exposed == exposed)]
+        for a in ATTRIBUTES:
+            g = train.groupby(a).agg(p=(name, "sum"), y=("response", "sum"), n=("response", "size"), lo=("response", "min"), hi=("response", "max"))
+            g = g[g.lo != g.hi]
+            assert ((g.p - g.y).abs() <= 0.001 * g.n).all()
+    report = spark.table("household_uplift_auc").collect()
+    assert sum(r["rows"] for r in report) == (pdf.split == "test").sum() and all(0 <= r["auc"] <= 1 for r in report)

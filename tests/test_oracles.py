@@ -63,6 +63,9 @@ JOBS = {
     "campaign_tracker": campaign.campaign_tracker,
     "channel_lift": visits.channel_lift,
     "matching_balance": scorefeed.matching_balance,
+    "household_master": audience.household_master,
+    "store_trips": visits.store_trips,
+    "visit_event_study": visits.visit_event_study,
 }
 
 NAMES = sorted(n[:-4] for n in os.listdir(SQL_DIR) if n.endswith(".sql"))

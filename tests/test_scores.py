@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from houselift.operators import matching, scores
+from houselift.operators import matching, scores, trips
 from houselift.plans import lift as lift_jobs
 from houselift.plans import scorefeed
 
@@ -166,3 +168,30 @@ def test_blocked_matching_of_the_score_feed(spark):
     got = scorefeed.greedy_matching_blocked(spark, d)
     assert got.columns == ["block", "exposed_household_id", "exposed_p1", "control_household_id", "control_p1", "distance"]
     assert sorted(tuple(r)[1:5] for r in got.collect()) == brute_greedy([tuple(r) for r in kept], 128)
+
+
+def test_matched_lift_interval(spark):
+    """The exact scheme: each draw takes as many groups of pairs with one control as there are."""
+    d = os.path.join(data_root(), "sf0.01")
+    got = scorefeed.matched_lift_interval(spark, d).first()
+    assert got["lift"] == scorefeed.matched_lift(spark, d).first()["lift"]
+    sets = scorefeed._matched_sets(spark, d, scorefeed._kept(spark, d), 0.01).toPandas()
+    assert (got["controls"], got["pairs"]) == (len(sets), sets.pairs.sum())
+    rng = np.random.default_rng(1)
+    times = rng.multinomial(len(sets), np.full(len(sets), 1 / len(sets)), 5000)
+    exposed, control = times @ sets.exposed_responders.to_numpy(), times @ (sets.pairs * sets.control_response).to_numpy()
+    lifts = np.sort((exposed / control - 1)[control > 0])
+    for name, p in (("lo95", 2.5), ("lo90", 5), ("hi90", 95), ("hi95", 97.5)):
+        assert abs(100 * np.searchsorted(lifts, got[name]) / len(lifts) - p) < 1.5
+    assert abs(got["average"] - lifts.mean()) < 0.08 * lifts.std()
+
+
+def test_trips_across_midnight(spark):
+    """Made-up sightings: a chain over two nights, a touching pair, and a day without any contact to the next."""
+    def at(day, hour, minute=0):
+        return dt.datetime(2026, 3, day, hour, minute)
+    seen = [(at(1, 21), 240.0), (at(2, 0, 59), 10.0), (at(2, 1, 9), 240.0), (at(2, 5, 10), 1.0), (at(3, 23, 59), 1.0), (at(4, 0), 0.0), (at(5, 23), 59.0), (at(6, 0), 5.0)]
+    rows = [("A", s, m, "M", i, "app" if i % 2 else "pos", s) for i, (s, m) in enumerate(seen)]
+    df = spark.createDataFrame(rows + rows[:1], "household_id string, visit_start timestamp, visit_duration_minutes double, market string, site_id int, source string, received_at timestamp")
+    got = [(r["trip_start"], r["minutes"], r["sightings"], r["sources"], r["qualifies"]) for r in trips.store_trips(df).orderBy("trip_start").collect()]
+    assert got == [(at(1, 21), 489.0, 3, 2, 0), (at(2, 5, 10), 1.0, 1, 1, 0), (at(3, 23, 59), 1.0, 2, 2, 0), (at(5, 23), 59.0, 1, 1, 1), (at(6, 0), 5.0, 1, 1, 0)]
