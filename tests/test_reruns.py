@@ -13,7 +13,7 @@ from houselift.functions import parsing
 from houselift.plans import audience, incremental
 from houselift.session import output_path
 from houselift.sources import sinks
-from houselift.streaming import jobs, upserts
+from houselift.streaming import followup, jobs, upserts
 
 
 def test_table_replaced_after_catalog_forgot_it(spark):
@@ -91,3 +91,29 @@ def test_auc_of_no_rows(spark):
 def test_number_before_line_break_is_no_number(spark):
     row = spark.createDataFrame([("12\n", "12")], "a string, b string").select(*[F.col(c).rlike(parsing.INTEGER) for c in "ab"]).first()
     assert tuple(row) == (False, True)
+
+
+def test_follow_up_is_corrected_by_late_rows_after_a_restart(spark, tmp_path):
+    """Each delivery is a run of its own on the same state. The window is 14 days, both ends included."""
+    def deliver(exposures=(), visits=()):
+        lines = [(FEEDS[0], "f", i, f"{h}|MK001|{at:%Y-%m-%d %H:%M:%S}|x", at) for i, (h, at) in enumerate(exposures)]
+        came = [(h, at, m, "MK001", 1, "app", at) for h, at, m in visits]
+        tables = (("lines", lines, "feed string, file_name string, line_no bigint, line string, received_at timestamp"),
+                  ("visits", came, "household_id string, visit_start timestamp, visit_duration_minutes double, market string, site_id bigint, source string, received_at timestamp"))
+        streams = []
+        for name, rows, schema in tables:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+            streams.append(spark.readStream.schema(schema).parquet(f"{tmp_path}/{name}"))
+        out = followup.exposure_response_stream(spark, *streams, f"{tmp_path}/state")
+        return {r["household_id"]: (r["first_exposed"], r["first_response"], r["responded"]) for r in out.collect()}
+
+    def day(d, second=0):
+        return dt.datetime(2026, 3, d, 10, 0, second)
+
+    assert deliver(visits=[("A", day(2), 60.0), ("A", day(20), 60.0), ("B", day(9), 60.0), ("B", day(8), 5.0)]) == {}
+    assert deliver(exposures=[("A", day(5)), ("C", day(1))]) == {"A": (day(5), None, 0), "C": (day(1), None, 0)}
+    # a visit at the very end of the window, one just after it, and a first exposure that moves back
+    got = deliver(exposures=[("A", day(6)), ("B", day(9))], visits=[("A", day(19), 30.0), ("C", day(15, 1), 60.0)])
+    assert got == {"A": (day(5), day(19), 1), "B": (day(9), day(9), 1), "C": (day(1), None, 0)}
+    assert deliver(exposures=[("A", day(1))], visits=[("A", day(19), 30.0)])["A"] == (day(1), day(2), 1)
+    assert deliver(exposures=[("B", day(1))], visits=[("C", day(15), 240.0)]) == {"A": (day(1), day(2), 1), "B": (day(1), day(9), 1), "C": (day(1), day(15), 1)}
