@@ -61,7 +61,7 @@ def chunks(docs: DataFrame) -> DataFrame:
             langs, lang = named.dictionary.to_pylist(), named.indices.to_numpy()[t.row_of_word()]
             names = Texts(pa.array(langs, pa.string()))
             own = stretches(BYTE_VALUES[names.bytes], BYTE_BASE, names.borders[:-1], names.borders[1:])
-            hashes = mix(t.word_hashes(folded=True) ^ own[lang])
+            hashes = joined(own[lang], t.word_hashes(folded=True), 1)  # not symmetric: "es" in de isn't "de" in es
             unique, example, which = np.unique(hashes, return_index=True, return_inverse=True)
             breaks = np.cumsum(BREAKS[t.bytes])[t.starts]
             begins = np.ones(len(which), bool)

@@ -50,6 +50,13 @@ def test_phrases(spark, sample_words):
     assert phrases.collocations(df.limit(0)).count() == 0
 
 
+def test_words_that_are_names_of_languages(spark):
+    """"de" in Spanish, "es" in German and each language's own name are different words."""
+    rows = [(f"casa de {g} es bonita {g} de es" if i % 3 else "es ist de es", g) for g in ("de", "es", "fr") for i in range(20 + len(g) * ord(g[0]) % 7)]
+    got = phrases.collocations(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert sorted(tuple(r) for r in got) == sorted(_best_phrases(rows, 10, phrases.TOP))
+
+
 def test_eigenvectors_of_clustered_values():
     rng = np.random.default_rng(1)
     q = np.linalg.qr(rng.normal(size=(30, 30)))[0]
