@@ -285,3 +285,22 @@ def test_household_uplift_laws(spark):
             assert ((g.p - g.y).abs() <= 0.001 * g.n).all()
     report = spark.table("household_uplift_auc").collect()
     assert sum(r["rows"] for r in report) == (pdf.split == "test").sum() and all(0 <= r["auc"] <= 1 for r in report)
+
+
+def test_each_combination_of_attributes_asks_the_forest_once(spark):
+    """Equal attributes get equal answers, so only different ones are predicted; repeated rows and missing values stay."""
+    rows = spark.createDataFrame([(i, i % 3, None if i % 2 else "x", i % 3 / 4) for i in range(60)], "id int, size int, code string, target double")
+    model = forest.fit_surrogate(rows.dropna(), "target", ["size"], ["code"], num_trees=3)
+    asked = []
+
+    class Noted:
+        stages = model.stages
+
+        def transform(self, df):
+            asked.append(df.count())
+            return model.transform(df)
+
+    got = forest.predict(Noted(), rows.union(rows)).collect()
+    assert asked == [6] and len(got) == 120
+    direct = {r["id"]: r["ps"] for r in model.transform(rows).collect()}
+    assert all(r["ps"] == direct[r["id"]] for r in got)
