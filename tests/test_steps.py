@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from houselift import ATTRIBUTES, FEEDS, KEY
-from houselift.operators import features, lift, scores
+from houselift.operators import features, lift, scores, universe
 from houselift.plans import audience, models, steps
 
 from .conftest import data_root
@@ -151,3 +151,15 @@ def test_predictions_return_to_their_own_rows(spark, small):
     assert {r[KEY]: r["row_id"] for r in rows} == {h: hashlib.md5(v.replace(" ", "\1").encode()).hexdigest() for h, v in values.items()}
     joined = steps.prediction_outer_join(spark, small)
     assert _rows(joined, [KEY, "estimated_hh_income", "number_adults", "predict", "p1"]) == [("A", 5, 1, 1, 0.8), ("B", None, 1, 0, 0.1)]
+
+
+def test_household_master_votes_only_where_values_differ(spark):
+    """Ties go to the first source, then to the smallest value; gaps are filled; a missing id is a household too."""
+    cols = [KEY, *ATTRIBUTES]
+    a = [("h1", "5", "2", "1", "0", "o", "house"), ("h1", "5", "2", "1", "0", "o", "house"), ("h1", "7", "2", "1", None, " r ", None),
+         ("h2", None, None, None, None, "", None), (None, "1", "1", "1", "1", "O", "flat")]
+    b = [("h1", "9", "3", "1", "4", "R", "HOUSE"), ("h1", "9", "3", "1", "4", "r", "barn"), (None, "1", "2", "1", "1", "O", "flat")]
+    schema = ", ".join(f"{c} string" for c in cols)
+    got = universe.household_master({"a": spark.createDataFrame(a, schema), "b": spark.createDataFrame(b, schema)})
+    assert {tuple(r) for r in got.collect()} == {
+        ("h1", 9, 2, 1, 4, "R", "HOUSE", 5), ("h2", None, None, None, None, None, None, 0), (None, 1, 1, 1, 1, "O", "FLAT", 1)}
