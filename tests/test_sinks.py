@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from houselift.plans import audience, inputs, models, steps, visits
 from houselift.session import output_path
+from houselift.sources import sinks
 
 from .conftest import data_root
 
@@ -64,3 +65,33 @@ def test_saved_models_score_identically(spark):
     diff = out.where((F.col("probability_1_fitted") != F.col("probability_1_loaded"))
                      | (F.col("ps_fitted") != F.col("ps_loaded"))).count()
     assert diff == 0 and out.count() > 0
+
+
+def test_single_file_export_moves_compressed_rows(spark, tmp_path):
+    """The one task that writes the file reads far less than the rows' size, and the file holds them unchanged."""
+    rows = [(f"h{i}", i % 7, None if i % 5 else ' a "b",\n', "") for i in range(20_000)]
+    df = spark.createDataFrame(rows, "household_id string, n int, code string, empty string").repartition(3)
+    packed = sum(len(r["rows"]) for r in df.mapInArrow(sinks._pack, "rows binary").collect())
+    assert packed < 8 * len(rows)
+    for name, part in (("all", df), ("none", df.where("n > 9"))):
+        sinks.write_single_csv(part, f"{tmp_path}/{name}")
+        [file] = (tmp_path / name).glob("*.csv")
+        assert file.read_text().startswith("household_id,n,code,empty\n")
+        assert _rows(sinks.read_csv(spark, f"{tmp_path}/{name}", df.schema), df.columns) == _rows(part, df.columns)
+
+
+def test_several_tasks_read_a_file_without_line_breaks(spark, tmp_path):
+    """A file with line breaks inside its texts is read as a whole; others are shared out."""
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    plain = spark.range(20_000).selectExpr("cast(id as string) id", "if(id % 2 = 0, ' a \"b\",', null) code")
+    broken = plain.union(spark.createDataFrame([("x", "two\nlines"), ("y", "\r")], plain.schema))
+    assert not sinks.has_line_breaks(plain) and sinks.has_line_breaks(broken)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        for name, df in (("plain", plain), ("broken", broken)):
+            sinks.write_single_csv(df, f"{tmp_path}/{name}")
+            read = sinks.read_csv(spark, f"{tmp_path}/{name}", df.schema, sinks.has_line_breaks(df))
+            assert (read.rdd.getNumPartitions() > 1) == (name == "plain")
+            assert _rows(read, df.columns) == _rows(df, df.columns)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
