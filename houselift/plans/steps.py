@@ -58,12 +58,13 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_file_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response labels as one CSV file for each of the three splits, read back with their split."""
     labelled = materialize(inputs.labelled(spark, data_dir))
+    line_breaks = sinks.has_line_breaks(labelled)
     parts = []
     for name in response.SPLIT_NAMES:
         part = labelled.where(F.col("split") == name).drop("split")
         path = output_path(spark, "exports", "response_single_csv", name)
         sinks.write_single_csv(part, path)
-        parts.append(sinks.read_csv(spark, path, part.schema).withColumn("split", F.lit(name)))
+        parts.append(sinks.read_csv(spark, path, part.schema, line_breaks).withColumn("split", F.lit(name)))
     return reduce(DataFrame.unionByName, parts)
 
 
