@@ -55,7 +55,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes of words in order, and the place of each
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
         self.first, self.length = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
 
@@ -67,16 +67,20 @@ class Encoder:
             return [t.id for t in self.merges.tokenize(text)]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
-        for h, w in zip(hashes, words):
-            ids, k = self.word(w.decode()), len(self.place)
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Remember new words, given in the order of their hashes."""
+        n = len(self.known)
+        for k, w in enumerate(words, n):
+            ids = self.word(w.decode())
             if self.used + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), np.uint32)])
             if k == len(self.first):
                 self.first, self.length = (np.concatenate([x, np.zeros_like(x)]) for x in (self.first, self.length))
             self.ids[self.used:self.used + len(ids)] = ids
-            self.first[k], self.length[k], self.place[h] = self.used, len(ids), k
+            self.first[k], self.length[k] = self.used, len(ids)
             self.used += len(ids)
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.place = np.insert(self.known, at, hashes), np.insert(self.place, at, np.arange(n, n + len(words)))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the rows in order, and the border of each row's ids."""
@@ -95,12 +99,12 @@ class Encoder:
 
         hashes = stretches(FOLDED_VALUES[data], BYTE_BASE, first, last)
         unique, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.place) + len(unique) > self.most:
+        if len(self.known) + len(unique) > self.most:
             self.forget()
-        keys, raw = unique.tolist(), data.tobytes()
-        new = [k for k, h in enumerate(keys) if h not in self.place]
-        self._learn([keys[k] for k in new], [raw[first[e]:last[e]] for e in example[new].tolist()] if new else [])
-        place = np.fromiter(map(self.place.__getitem__, keys), np.int64, len(keys))[which]
+        new = ~np.isin(unique, self.known, assume_unique=True)
+        if new.any():
+            self._learn(unique[new], [data[first[e]:last[e]].tobytes() for e in example[new].tolist()])
+        place = self.place[np.searchsorted(self.known, unique)][which]
 
         length = self.length[place]
         border = np.zeros(len(length) + 1, np.int64)
