@@ -1,7 +1,7 @@
 """Phrases whose words occur together far more often than apart, by Toivonen's mining.
 
-A bounded sample of the corpus proposes words and phrases that are likely frequent. One
-pass over everything then counts, exactly, each proposed phrase and the border around them:
+The frequent words are counted first, and a bounded sample of the corpus proposes phrases that are likely
+frequent. One pass over everything then counts, exactly, each proposed phrase and the border around them:
 every phrase that wasn't proposed though both of its parts (all words but the last, all but the first)
 were. A phrase can be frequent only if its parts are, so nothing is missed as long as the border holds
 no frequent phrase. Where it does, further passes count the phrases that these open up, until no new
@@ -31,7 +31,7 @@ LEAST = 10  # occurrences of a phrase
 LONGEST = 3  # words
 MOST_COVERED = 50  # percent of a phrase's occurrences that lie in one longer phrase, from which on it is dropped
 TOP = 2000
-SAMPLE_WORDS = 4_000_000  # the proposed phrases take at most eight bytes for each of these
+SAMPLE_WORDS = 4_000_000  # the proposed words and phrases take at most sixteen bytes for each of these
 BUCKET_HASHES = 1_000_000
 
 BREAKS = np.zeros(256, bool)
@@ -63,14 +63,14 @@ def chunks(docs: DataFrame) -> DataFrame:
             own = stretches(BYTE_VALUES[names.bytes], BYTE_BASE, names.borders[:-1], names.borders[1:])
             hashes = joined(own[lang], t.word_hashes(folded=True), 1)  # not symmetric: "es" in de isn't "de" in es
             unique, example, which = np.unique(hashes, return_index=True, return_inverse=True)
-            breaks = np.cumsum(BREAKS[t.bytes])[t.starts]
+            breaks = np.cumsum(BREAKS[t.bytes], dtype=np.int32)[t.starts]
             begins = np.ones(len(which), bool)
             begins[1:] = breaks[1:] != breaks[:-1]
             begins[t.rows[:-1][np.diff(t.rows) > 0]] = True
             raw = t.bytes.tobytes()
             words = [raw[a:b].lower().decode() for a, b in zip(t.starts[example].tolist(), t.ends[example].tolist())]
             yield pa.record_batch([pa.array([x], k) for x, k in (
-                (nth, pa.int64()), (words, pa.list_(pa.string())), (unique.tobytes(), pa.binary()), (langs, pa.list_(pa.string())),
+                (nth, pa.int64()), (words, pa.list_(pa.string())), (packed_hashes(unique), pa.binary()), (langs, pa.list_(pa.string())),
                 (np.bincount(lang, minlength=len(langs)), pa.list_(pa.int64())), (lang[example].astype(np.int32).tobytes(), pa.binary()),
                 (packed((which * 2 + begins).astype(np.int32)), pa.binary()))],
                 ["nth", "words", "hashes", "langs", "lang_words", "lang", "codes"])
@@ -103,9 +103,10 @@ class Known:
     @classmethod
     def of(cls, answers: pa.Table) -> Known:
         columns = {c: answers.column(c).to_pylist() for c in ("hashes", "totals", "own", "round")}
-        hashes, totals, own = (np.concatenate([np.zeros(0, t), *[read(x, t) for x in columns[c]]])
-                               for c, t, read in (("hashes", np.uint64, np.frombuffer), ("totals", np.int64, unpacked), ("own", bool, unpacked)))
-        since = np.repeat(np.array(columns["round"], np.int64), [len(x) // 8 for x in columns["hashes"]])
+        parts = [unpacked_hashes(x) for x in columns["hashes"]]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *parts])
+        totals, own = (np.concatenate([np.zeros(0, t), *[unpacked(x, t) for x in columns[c]]]) for c, t in (("totals", np.int64), ("own", bool)))
+        since = np.repeat(np.array(columns["round"], np.int64), [len(x) for x in parts])
         order = np.argsort(hashes)
         return cls(hashes[order], totals[order], since[order], own[order])
 
@@ -154,7 +155,7 @@ def levels(hashes: np.ndarray, codes: np.ndarray, proposed: np.ndarray | None, k
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Small numbers take an eighth of their room compressed; hashes wouldn't shrink."""
+    """Small numbers take an eighth of their room compressed."""
     return zstandard.compress(values.tobytes(), 1)
 
 
@@ -162,13 +163,38 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def packed_hashes(values: np.ndarray) -> bytes:
+    """Sorted hashes as the steps between them, all first bytes, then all second ones: the highest are mostly zero and shrink."""
+    return packed(np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
+
+
+def unpacked_hashes(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(unpacked(data, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+
+
 NOTHING = Known(*(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, bool)))
 
 
+def frequent_words(chunked: DataFrame, n_words: int, least: int, most: int) -> np.ndarray:
+    """Hashes of all words with `least` occurrences; where they are more than `most`, of the commonest of them, again at most so many."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for hashes, codes in zip(*(x.to_pylist() for x in batch.columns)):
+                hashes = unpacked_hashes(hashes)
+                yield pa.record_batch({"hash": hashes.view(np.int64), "n": np.bincount(unpacked(codes, np.int32) >> 1, minlength=len(hashes))})
+
+    words = chunked.select("hashes", "codes").mapInArrow(run, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    words = stored(words.where(F.col("n") >= least))
+    if words.count() > most:
+        words = words.where(F.col("n") > n_words / most)
+    return words.select("hash").toArrow().column(0).to_numpy().view(np.uint64)
+
+
 def proposals(chunked: DataFrame, n_words: int, least: int, longest: int, sample_words: int) -> np.ndarray:
-    """Sorted hashes of the phrases, but the longest, that seem frequent in a sample of pieces of text.
+    """Sorted hashes of the frequent words, and of the longer phrases, but the longest, that seem frequent in a sample of pieces of text.
 
-    The bar is two standard deviations below what a phrase of `least` occurrences has there.
+    The bar for phrases is two standard deviations below what one of `least` occurrences has there.
     """
     share = min(1.0, sample_words / max(n_words, 1))
     bar = max(2, int(least * share - 2 * (least * share * (1 - share)) ** 0.5)) if share < 1 else least
@@ -179,18 +205,20 @@ def proposals(chunked: DataFrame, n_words: int, least: int, longest: int, sample
                 codes = unpacked(codes, np.int32)
                 piece = np.cumsum(codes & 1).astype(np.uint64) + np.uint64(chunk) * np.uint64(0xC2B2AE3D27D4EB4F)
                 chosen = codes[(mix(piece) >> np.uint64(11)).astype(float) * 2.0**-53 < share]
-                for x in levels(np.frombuffer(hashes, np.uint64), chosen, None, NOTHING, longest - 1):
-                    yield pa.record_batch({"hash": x.hashes[x.counts > 0].view(np.int64), "n": x.counts[x.counts > 0]})
+                for x in levels(unpacked_hashes(hashes), chosen, None, NOTHING, longest - 1):
+                    if x.size > 1:
+                        yield pa.record_batch({"hash": x.hashes.view(np.int64), "n": x.counts})
 
     counted = chunked.select("chunk", "hashes", "codes").mapInArrow(run, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    return np.sort(counted.where(F.col("n") >= bar).select("hash").toArrow().column(0).to_numpy().view(np.uint64))
+    phrases = counted.where(F.col("n") >= bar).select("hash").toArrow().column(0).to_numpy().view(np.uint64)
+    return np.sort(np.concatenate([frequent_words(chunked, n_words, least, sample_words), phrases]))
 
 
 def counted(chunked: DataFrame, answers: DataFrame | None, nth: int, proposed: np.ndarray, buckets: int, least: int, longest: int) -> DataFrame:
     """One pass: count the phrases that are due, and tell each chunk which of its own are frequent."""
     def sent(chunk: int, hashes: bytes, codes: bytes, known: Known) -> pa.Table:
         due = [(x.hashes[now], x.counts[now] * 2 + (~x.meant[now] & (x.size < longest)))
-               for x in levels(np.frombuffer(hashes, np.uint64), unpacked(codes, np.int32), proposed, known, longest) for now in [x.due == nth]]
+               for x in levels(unpacked_hashes(hashes), unpacked(codes, np.int32), proposed, known, longest) for now in [x.due == nth]]
         values, counts = (np.concatenate(x) for x in zip(*due))
         order = np.argsort(values)
         values, counts = values[order], counts[order].astype(np.int32)
@@ -198,7 +226,7 @@ def counted(chunked: DataFrame, answers: DataFrame | None, nth: int, proposed: n
         edges = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
         cut = list(zip(edges, edges[1:]))
         return pa.table({"chunk": pa.array([chunk] * len(cut), pa.int64()), "bucket": bucket[edges[:-1]],
-                         "hashes": pa.array([values[a:b].tobytes() for a, b in cut], pa.binary()), "counts": pa.array([packed(counts[a:b]) for a, b in cut], pa.binary())})
+                         "hashes": pa.array([packed_hashes(values[a:b]) for a, b in cut], pa.binary()), "counts": pa.array([packed(counts[a:b]) for a, b in cut], pa.binary())})
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,7 +237,7 @@ def counted(chunked: DataFrame, answers: DataFrame | None, nth: int, proposed: n
         return sent(*(group.column(c)[0].as_py() for c in ("chunk", "hashes", "codes")), Known.of(told))
 
     def add(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, np.uint64) for x in group.column("hashes").to_pylist()]
+        parts = [unpacked_hashes(x) for x in group.column("hashes").to_pylist()]
         values, counts = np.concatenate(parts), np.concatenate([unpacked(x, np.int32) for x in group.column("counts").to_pylist()])
         order = np.argsort(values, kind="stable")
         start = np.flatnonzero(np.append(True, np.diff(values[order]) > 0))
@@ -222,7 +250,7 @@ def counted(chunked: DataFrame, answers: DataFrame | None, nth: int, proposed: n
         for chunk, a, b in zip(group.column("chunk").to_pylist(), *(lambda e: (e, e[1:]))(np.cumsum([0, *map(len, parts)]))):
             some = a + np.flatnonzero(totals[a:b] >= least)
             if len(some):
-                rows.append((chunk, values[some].tobytes(), packed(totals[some]), packed(own[some]), nth, int((own[some] & (counts[some] & 1 > 0)).sum())))
+                rows.append((chunk, packed_hashes(values[some]), packed(totals[some]), packed(own[some]), nth, int((own[some] & (counts[some] & 1 > 0)).sum())))
         return pa.Table.from_pylist([dict(zip(("chunk", "hashes", "totals", "own", "round", "missed"), r)) for r in rows], TOLD)
 
     kind = "chunk bigint, bucket bigint, hashes binary, counts binary"
@@ -237,7 +265,7 @@ def frequent_phrases(chunked: DataFrame, answers: DataFrame, longest: int) -> Da
         row = group.to_pylist()[0]
         words, lang = np.array([*row["words"], None], object)[:-1], np.frombuffer(row["lang"], np.int32)
         out = []
-        for x in levels(np.frombuffer(row["hashes"], np.uint64), unpacked(row["codes"], np.int32), np.zeros(0, np.uint64), Known.of(told), longest):
+        for x in levels(unpacked_hashes(row["hashes"]), unpacked(row["codes"], np.int32), np.zeros(0, np.uint64), Known.of(told), longest):
             own = np.flatnonzero(x.own)
             if x.size == 1 or not len(own):
                 continue

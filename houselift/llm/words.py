@@ -16,6 +16,7 @@ import pyarrow.compute
 
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
+WORDS_AT_ONCE = 1 << 14
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -100,8 +101,16 @@ class Texts:
         return sums[at]
 
     def word_hashes(self, folded: bool = False) -> np.ndarray:
-        """One hash for each word; folded: A-Z count as a-z."""
-        return stretches((FOLDED_VALUES if folded else BYTE_VALUES)[self.bytes], BYTE_BASE, self.starts, self.ends)
+        """One hash for each word; folded: A-Z count as a-z.
+
+        A run of words at a time, since hashing takes about forty bytes of memory for each byte of text.
+        """
+        values = FOLDED_VALUES if folded else BYTE_VALUES
+        out = np.empty(len(self.starts), np.uint64)
+        for at in range(0, len(out), WORDS_AT_ONCE):
+            starts, ends = self.starts[at:at + WORDS_AT_ONCE], self.ends[at:at + WORDS_AT_ONCE]
+            out[at:at + WORDS_AT_ONCE] = stretches(values[self.bytes[starts[0]:ends[-1]]], BYTE_BASE, starts - starts[0], ends - starts[0])
+        return out
 
     def windows(self, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of so many words within one row."""

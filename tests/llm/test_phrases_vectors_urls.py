@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from houselift.llm import phrases, urls, whitening
+from houselift.llm.words import Texts
 
 
 def _best_phrases(rows, least, top):
@@ -36,6 +39,25 @@ def _best_phrases(rows, least, top):
     return out
 
 
+def test_hashing_words_takes_little_memory():
+    texts = Texts(pa.array(["made up words " * 100_000, "Words"]))
+    tracemalloc.start()
+    try:
+        hashes = texts.word_hashes(folded=True)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(hashes) == 300_001 and len(set(hashes.tolist())) == 3 and hashes[-1] == hashes[2]
+    assert peak < 6 * len(texts.bytes)
+
+
+def test_sorted_hashes_are_packed_tightly():
+    hashes = np.unique(np.random.default_rng(1).integers(0, 2**64, 100_000, np.uint64))
+    assert (phrases.unpacked_hashes(phrases.packed_hashes(hashes)) == hashes).all()
+    assert len(phrases.packed_hashes(hashes)) < 7 * len(hashes)
+    assert not len(phrases.unpacked_hashes(phrases.packed_hashes(hashes[:0])))
+
+
 @pytest.mark.parametrize("sample_words", [10**6, 800, 1])
 def test_phrases(spark, sample_words):
     """The smaller the sample, the more frequent phrases it misses, which further passes have to find."""
