@@ -8,6 +8,7 @@ import re
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
@@ -304,3 +305,16 @@ def test_each_combination_of_attributes_asks_the_forest_once(spark):
     assert asked == [6] and len(got) == 120
     direct = {r["id"]: r["ps"] for r in model.transform(rows).collect()}
     assert all(r["ps"] == direct[r["id"]] for r in got)
+
+
+def test_the_forest_is_asked_on_all_cores(spark):
+    """A few thousand combinations of attributes are small, but each asks hundreds of trees."""
+    class Counted:
+        stages = [VectorAssembler(inputCols=["a"], outputCol="_features")]
+
+        def transform(self, df):
+            return df.withColumn("ps", F.spark_partition_id().cast("double"))
+
+    got = forest.predict(Counted(), spark.range(4000).selectExpr("id % 1000 a")).select("a", "ps").distinct()
+    assert got.count() == 1000
+    assert got.select("ps").distinct().count() == spark.sparkContext.defaultParallelism
